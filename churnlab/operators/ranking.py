@@ -35,7 +35,7 @@ def score_counts(scored: DataFrame, groups: Sequence[str], score: str = "p",
 
 def score_cumulatives(scored: DataFrame, groups: Sequence[str], score: str = "p",
                       label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per (groups, distinct score): pos, neg, P, N, pos_ge, neg_ge, neg_lt.
+    """Per (groups, distinct score): pos, neg, n_pos, n_neg (group totals), pos_ge, neg_ge, neg_lt.
 
     ``pos_ge`` counts positives scoring at or above the score, ``neg_lt``
     negatives scoring strictly below it. Scores must lie in [0, 1].
@@ -50,8 +50,8 @@ def score_cumulatives(scored: DataFrame, groups: Sequence[str], score: str = "p"
         *g, "_b",
         F.coalesce(F.sum("_bpos").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_pos_below"),
         F.coalesce(F.sum("_bneg").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_neg_below"),
-        F.sum("_bpos").over(wall).alias("P"),
-        F.sum("_bneg").over(wall).alias("N"))
+        F.sum("_bpos").over(wall).alias("n_pos"),
+        F.sum("_bneg").over(wall).alias("n_neg"))
     wi = Window.partitionBy(*g, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     inner = counts.select(
         *g, "_b", score, "pos", "neg",
@@ -61,9 +61,9 @@ def score_cumulatives(scored: DataFrame, groups: Sequence[str], score: str = "p"
     pos_lt = F.col("_pos_below") + F.col("_pos_in")
     neg_lt = F.col("_neg_below") + F.col("_neg_in")
     return joined.select(
-        *g, score, "pos", "neg", "P", "N",
-        (F.col("P") - pos_lt).alias("pos_ge"),
-        (F.col("N") - neg_lt).alias("neg_ge"),
+        *g, score, "pos", "neg", "n_pos", "n_neg",
+        (F.col("n_pos") - pos_lt).alias("pos_ge"),
+        (F.col("n_neg") - neg_lt).alias("neg_ge"),
         neg_lt.alias("neg_lt"))
 
 
@@ -71,9 +71,9 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], score: str = "p", label: s
             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half; NULL with a single class."""
     cum = score_cumulatives(scored, groups, score, label, buckets)
-    auc = F.sum(F.col("pos") * (F.col("neg_lt") + F.col("neg") / 2.0)) / (F.first("P") * F.first("N"))
+    auc = F.sum(F.col("pos") * (F.col("neg_lt") + F.col("neg") / 2.0)) / (F.first("n_pos") * F.first("n_neg"))
     return (cum.groupBy(*groups)
-            .agg(auc.alias("_auc"), F.first("P").alias("_P"), F.first("N").alias("_N"))
+            .agg(auc.alias("_auc"), F.first("n_pos").alias("_P"), F.first("n_neg").alias("_N"))
             .select(*groups, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_auc")).alias("roc_auc")))
 
 
@@ -81,10 +81,10 @@ def average_precision(scored: DataFrame, groups: Sequence[str], score: str = "p"
                       label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Step-wise average precision over distinct scores; NULL without positives."""
     cum = score_cumulatives(scored, groups, score, label, buckets)
-    term = (F.col("pos") / F.col("P")) * (F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge")))
+    term = (F.col("pos") / F.col("n_pos")) * (F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge")))
     return (cum.groupBy(*groups)
             .agg(F.sum(F.when(F.col("pos") > 0, term).otherwise(F.lit(0.0))).alias("_ap"),
-                 F.first("P").alias("_P"))
+                 F.first("n_pos").alias("_P"))
             .select(*groups, F.when(F.col("_P") > 0, F.col("_ap")).alias("pr_auc")))
 
 
