@@ -281,12 +281,12 @@ def calibration_comparison(spark: SparkSession, base_dir: str, run_before: str |
     return compare_score_sets(before.join(after, "customer_key"))
 
 
-def calibration_comparison_sql(run_before: str, run_after: str) -> str:
-    return "WITH " + SCORED_ROWS_CTE + """,
+CALIBRATION_COMPARISON_SQL = "WITH " + SCORED_ROWS_CTE + """,
+top AS (SELECT run_id, row_number() OVER (ORDER BY count(*) DESC, run_id) AS k FROM score_log GROUP BY run_id),
 lat AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, customer_key
           ORDER BY scored_at DESC, score_id DESC) AS rn FROM scored) WHERE rn = 1),
 pair AS (SELECT b.label, b.p AS pb, a.p AS pa FROM lat b JOIN lat a USING (customer_key)
-         WHERE b.run_id = '""" + run_before + """' AND a.run_id = '""" + run_after + """'),
+         WHERE b.run_id = (SELECT run_id FROM top WHERE k = 1) AND a.run_id = (SELECT run_id FROM top WHERE k = 2)),
 long AS (SELECT 'before' AS which, label, pb AS p FROM pair UNION ALL SELECT 'after', label, pa FROM pair),
 bins AS (SELECT which, """ + RIGHT_CLOSED_BIN_10_SQL + """ AS bin, count(*) AS n, avg(p) AS mean_p,
                 avg(label::DOUBLE) AS obs FROM long GROUP BY ALL),

@@ -154,13 +154,13 @@ SELECT run_id, risk_rank::INT AS risk_rank, customer_key, p, """ + DEFAULT_BAND_
 FROM r WHERE risk_rank <= 100"""
 
 
-def segment_value(seg: DataFrame, costs: Costs) -> DataFrame:
+def segment_value(seg: DataFrame, costs: Costs, groups=("run_id",)) -> DataFrame:
     """Expected churners, retained customers, campaign cost and savings per (run, segment).
 
     The expected count floors the exact sum of scores (summed as decimals), so
     float summation order cannot move it by one.
     """
-    g = seg.groupBy("run_id", "segment").agg(
+    g = seg.groupBy(*groups, "segment").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum(F.col("p").cast("decimal(20,17)")).alias("_sum_p"))
     C, R, s = (F.lit(v).cast("double") for v in (costs.cost_of_churn, costs.cost_of_retention,
@@ -172,7 +172,7 @@ def segment_value(seg: DataFrame, costs: Costs) -> DataFrame:
     with_action = investment + (F.col("expected") - F.col("retained")) * C
     savings = no_action - with_action
     return out.select(
-        "run_id", "segment", "count", "expected", "retained", investment.alias("investment"),
+        *groups, "segment", "count", "expected", "retained", investment.alias("investment"),
         no_action.alias("cost_no_action"), with_action.alias("cost_with_action"), savings.alias("savings"),
         F.when(investment != 0, 100.0 * savings / investment).otherwise(F.lit(0.0)).alias("roi_pct"),
         (savings > 0).alias("recommended"))

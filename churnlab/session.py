@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Tables that jobs maintain between runs, stream checkpoints and lineage cuts
-    live below it, so every executor sees them. Fails if the session names none.
+    live below it, so every executor sees them. A cluster session must name
+    one; a local-mode session without one gets a fresh private folder.
     """
     root = _session_checkpoint_dir(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="churnlab-")
+        spark.sparkContext.setCheckpointDir(root)
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
