@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.cleaning import churn_flag, clean_monthly_charges, customer_key, impute_total_charges
 from churnlab.operators.current import current_rows
-from churnlab.operators.skew import DEFAULT_HOT_SHARE, hot_keys
+from churnlab.operators.skew import DEFAULT_HOT_SHARE, collect_hot_keys
 from churnlab.sources.tables import read_subscribers, read_table
 
 SCORE_COLUMNS = ["score_id", "customer_id", "run_id", "scored_at", "ingested_at", "churn_probability"]
@@ -48,24 +48,44 @@ def _subscriber_side(subscribers: DataFrame, columns: Sequence[str]) -> DataFram
     return cur.select(*out)
 
 
-def join_scores(scores: DataFrame, labelled: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+_HOT_CACHE: dict = {}
+
+
+def hot_customers(spark: SparkSession, base_dir: str, scores: DataFrame,
+                  hot_share: float = DEFAULT_HOT_SHARE) -> list[str]:
+    """Customer keys holding more than ``hot_share`` of score events, cached per input version.
+
+    One pass over a single column with map-side counting; the result holds at
+    most ``1 / hot_share`` keys.
+    """
+    from churnlab.sources.fs import fingerprint
+    from churnlab.sources.tables import table_path
+    path = table_path(base_dir, "score_log")
+    tag = (path, fingerprint(spark, path), hot_share)
+    if tag not in _HOT_CACHE:
+        keyed = scores.select(customer_key("customer_id").alias("customer_key"))
+        _HOT_CACHE[tag] = collect_hot_keys(keyed, "customer_key", hot_share)
+    return _HOT_CACHE[tag]
+
+
+def join_scores(scores: DataFrame, labelled: DataFrame, hot: list[str]) -> DataFrame:
     """Deduplicate score events by ``score_id`` and join them to one labelled row per customer key.
 
-    Cold keys: one shuffle by customer key serves both the dedup and the join.
-    Hot keys: dedup shuffles by ``score_id`` (evenly spread) and the join
-    broadcasts the at most ``1/hot_share`` labelled rows of those keys.
+    Copies of an event are identical rows, so the dedup is a ``distinct``
+    (a hash aggregate on the row). Cold keys: one shuffle by customer key
+    serves both the dedup and the join.
+    Hot keys (``hot``, a bounded list): the dedup shuffles by ``score_id``,
+    which spreads a hot key's events over all tasks, and the join broadcasts
+    the few labelled rows of those keys.
     """
     keyed = scores.withColumn("customer_key", customer_key("customer_id"))
-    hot = F.broadcast(hot_keys(keyed, "customer_key", hot_share).withColumn("_hot", F.lit(True)))
-    tagged = keyed.join(hot, "customer_key", "left")
-    cold = (tagged.filter(F.col("_hot").isNull()).drop("_hot")
-            .repartition("customer_key")
-            .dropDuplicates(["customer_key", "score_id"])
-            .join(labelled, "customer_key"))
-    hot_labelled = F.broadcast(labelled.join(hot.select("customer_key"), "customer_key", "left_semi"))
-    warm = (tagged.filter(F.col("_hot")).drop("_hot")
-            .dropDuplicates(["score_id"])
-            .join(hot_labelled, "customer_key"))
+    if not hot:
+        return keyed.repartition("customer_key").distinct().join(labelled, "customer_key")
+    is_hot = F.col("customer_key").isin(hot)
+    cold = (keyed.filter(~is_hot).repartition("customer_key").distinct()
+            .join(labelled.filter(~is_hot), "customer_key"))
+    warm = (keyed.filter(is_hot).repartition("score_id").distinct()
+            .join(F.broadcast(labelled.filter(is_hot)), "customer_key"))
     return cold.unionByName(warm)
 
 
@@ -81,7 +101,8 @@ def scored_rows(spark: SparkSession, base_dir: str, subscriber_columns: Sequence
               .select("score_id", "customer_id", "run_id", "scored_at",
                       F.col("churn_probability").alias("p")))
     labelled = _subscriber_side(read_subscribers(spark, base_dir), list(subscriber_columns))
-    joined = join_scores(scores, labelled, hot_share)
+    hot = hot_customers(spark, base_dir, read_scores(spark, base_dir), hot_share)
+    joined = join_scores(scores, labelled, hot)
     return joined.select("score_id", "customer_key", "run_id", "scored_at", "p", "label",
                          *subscriber_columns)
 

@@ -25,6 +25,13 @@ def hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -
             .select(key))
 
 
+def collect_hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
+    """The hot keys as a list; bounded by ``1 / hot_share`` entries, so safe to bring to the driver."""
+    limit = int(1 / hot_share) + 1
+    rows = hot_keys(facts, key, hot_share).limit(limit).collect()
+    return [r[0] for r in rows]
+
+
 def split_hot_join(facts: DataFrame, dims: DataFrame, key: str,
                    hot_share: float = DEFAULT_HOT_SHARE, how: str = "inner") -> DataFrame:
     """``facts`` joined to ``dims`` (one row per key) with hot keys broadcast."""
