@@ -1,0 +1,78 @@
+"""Model-agnostic Shapley attributions by sampled Kernel SHAP.
+
+Coalitions of features are drawn (seeded) from the Shapley kernel's size
+distribution, in complementary pairs. For every explained row, coalition and
+background row, a variant takes the row's values on the coalition and the
+background's elsewhere; the model scores all variants in one distributed
+transform and the scores are averaged per (row, coalition). Each row's
+attributions then solve the kernel-weighted least squares with the
+efficiency constraint (attributions sum to prediction minus base), inside
+one bounded group per row.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sample_coalitions(n_features: int, n_pairs: int = 32, seed: int = 42) -> np.ndarray:
+    """Boolean masks (2 * n_pairs x n_features): sizes drawn from the Shapley kernel, with complements."""
+    rng = np.random.default_rng(seed)
+    sizes = np.arange(1, n_features)
+    p = (n_features - 1) / (sizes * (n_features - sizes))
+    p = p / p.sum()
+    masks = []
+    for _ in range(n_pairs):
+        s = rng.choice(sizes, p=p)
+        m = np.zeros(n_features, dtype=bool)
+        m[rng.choice(n_features, s, replace=False)] = True
+        masks += [m, ~m]
+    return np.array(masks)
+
+
+def kernel_shap(model, rows: DataFrame, background: DataFrame, features: list[str],
+                n_pairs: int = 32, seed: int = 42) -> DataFrame:
+    """(customer_key, feature, value, phi, base_value) of the model's churn probability.
+
+    ``rows`` and ``background`` hold ``vec``; ``background`` must be small
+    (its size is the caller's parameter, such as the first 100 rows).
+    """
+    spark = rows.sparkSession
+    n_feat = len(features)
+    masks = sample_coalitions(n_feat, n_pairs, seed)
+    coal = spark.createDataFrame([(i, [bool(v) for v in m]) for i, m in enumerate(masks)],
+                                 "coalition int, mask array<boolean>")
+    bg = background.select(vector_to_array("vec").alias("b"))
+    x = rows.select("customer_key", vector_to_array("vec").alias("x"))
+    variants = (x.crossJoin(F.broadcast(coal)).crossJoin(F.broadcast(bg))
+                .select("customer_key", "coalition",
+                        array_to_vector(F.zip_with(F.zip_with("x", "b", lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
+                                                   "mask", lambda ab, m: F.when(m, ab["a"]).otherwise(ab["b"])))
+                        .alias("vec")))
+    prob = vector_to_array("probability")[1]
+    v = model.transform(variants).groupBy("customer_key", "coalition").agg(F.avg(prob).alias("v"))
+    base = model.transform(background).agg(F.avg(prob)).first()[0]
+    fx = model.transform(rows).select("customer_key", vector_to_array("vec").alias("x"), prob.alias("fx"))
+    grouped = v.join(fx, "customer_key")
+    mask_matrix = masks.astype(float)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("coalition")
+        z = mask_matrix[pdf["coalition"].to_numpy()]
+        y = pdf["v"].to_numpy() - base
+        total = float(pdf["fx"].iloc[0]) - base
+        # Eliminate the last attribution with the efficiency constraint.
+        a = z[:, :-1] - z[:, [-1]]
+        rhs = y - z[:, -1] * total
+        sol, *_ = np.linalg.lstsq(a, rhs, rcond=None)
+        phi = np.append(sol, total - sol.sum())
+        xs = np.asarray(pdf["x"].iloc[0], dtype=float)
+        return pd.DataFrame({"customer_key": pdf["customer_key"].iloc[0], "feature": features, "value": xs,
+                             "phi": phi, "base_value": base})
+
+    return grouped.groupBy("customer_key").applyInPandas(
+        solve, "customer_key string, feature string, value double, phi double, base_value double")

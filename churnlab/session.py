@@ -83,3 +83,39 @@ def input_tag(path: str) -> str:
 
 def _safe(part: str) -> str:
     return "".join(c if c.isalnum() or c in "-_=." else "_" for c in part)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``churnlab`` importable by Python workers (for pandas-backed stages).
+
+    Zips the installed package into the shared checkpoint folder once per
+    Spark application and registers it with ``addPyFile``. Where that folder
+    is not a local path, the package is expected to be installed on the
+    executors already.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(local, "churnlab", "pyfiles", app)
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "churnlab.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
