@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL used to test the jobs against DuckDB.
+"""Shared pieces of the SQL statements that state what the jobs return, run by DuckDB in tests.
 
 The SQL runs over the raw tables registered as views under their own names.
 """

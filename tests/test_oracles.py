@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes over the same tables."""
+"""Every job with a SQL statement of its result returns what DuckDB computes over the same tables."""
 
 import pytest
 
@@ -27,7 +27,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_job_matches_reference_sql(spark, sf001, module, name):
+def test_job_matches_its_sql(spark, sf001, module, name):
     df = getattr(module, name)(spark, sf001)
     assert_matches(df, getattr(module, name.upper() + "_SQL"), sf001)
 
