@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.bins import left_closed_bin, right_closed_bin
+from churnlab.operators.ranking import as_counts
 
 # Clip for log loss: machine epsilon of a double.
 LOG_LOSS_EPS = 2.220446049250313e-16
@@ -56,47 +57,70 @@ def classification_metrics(scored: DataFrame, groups: Sequence[str], threshold:
     return counts.select(*groups, *[v.alias(k) for k, v in m.items()])
 
 
+def confusion_from_counts(counts: DataFrame, groups: Sequence[str], threshold: float = 0.5,
+                          inclusive: bool = False) -> DataFrame:
+    """tn, fp, fn, tp per group from score counts."""
+    p = F.col("p")
+    pred = p >= threshold if inclusive else p > threshold
+    return counts.groupBy(*groups).agg(
+        F.sum(F.when(~pred, F.col("neg")).otherwise(0)).cast("long").alias("tn"),
+        F.sum(F.when(pred, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(~pred, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
+        F.sum(F.when(pred, F.col("pos")).otherwise(0)).cast("long").alias("tp"))
+
+
 def log_loss(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Mean negative log-likelihood with p clipped to [eps, 1 - eps]."""
+    counts = as_counts(scored, groups)
     p = F.least(F.greatest(F.col("p"), F.lit(LOG_LOSS_EPS)), F.lit(1.0 - LOG_LOSS_EPS))
-    y = F.col("label")
-    ll = -(y * F.log(p) + (1 - y) * F.log(1.0 - p))
-    return scored.groupBy(*groups).agg(F.avg(ll).alias("log_loss"))
+    total = F.col("pos") * -F.log(p) + F.col("neg") * -F.log(1.0 - p)
+    return counts.groupBy(*groups).agg((F.sum(total) / F.sum(F.col("pos") + F.col("neg"))).alias("log_loss"))
 
 
 def calibration_bins(scored: DataFrame, groups: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Non-empty right-closed equal-width bins: n, mean_p, observed_rate."""
-    return (scored.groupBy(*groups, right_closed_bin(F.col("p"), n_bins).alias("bin"))
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_p"),
-                 F.avg(F.col("label").cast("double")).alias("observed_rate")))
+    counts = as_counts(scored, groups)
+    n = F.col("pos") + F.col("neg")
+    return (counts.groupBy(*groups, right_closed_bin(F.col("p"), n_bins).alias("bin"))
+            .agg(F.sum(n).cast("long").alias("n"), (F.sum(F.col("p") * n) / F.sum(n)).alias("mean_p"),
+                 (F.sum("pos") / F.sum(n)).alias("observed_rate")))
 
 
 def calibration_summary(scored: DataFrame, groups: Sequence[str], n_bins: int = 10,
                         ece_limit: float = 0.05) -> DataFrame:
-    """Brier score, ECE over right-closed bins, verdict and score spread per group."""
+    """Brier score, ECE over right-closed bins, verdict and score spread per group.
+
+    Everything derives from the score counts, which are computed once.
+    """
     g = list(groups)
-    bins = calibration_bins(scored, g, n_bins)
+    counts = as_counts(scored, g)
+    bins = calibration_bins(counts, g, n_bins)
     ece = (bins.groupBy(*g)
            .agg((F.sum(F.col("n") * F.abs(F.col("observed_rate") - F.col("mean_p"))) / F.sum("n")).alias("ece")))
-    stats = scored.groupBy(*g).agg(
-        F.avg((F.col("p") - F.col("label")) ** 2).alias("brier"),
-        F.avg("p").alias("mean_p"), F.stddev_pop("p").alias("std_p"),
+    n = F.col("pos") + F.col("neg")
+    p = F.col("p")
+    stats = counts.groupBy(*g).agg(
+        (F.sum(F.col("pos") * (p - 1.0) ** 2 + F.col("neg") * p ** 2) / F.sum(n)).alias("brier"),
+        (F.sum(p * n) / F.sum(n)).alias("mean_p"),
+        F.sum(p * p * n).alias("_s2"), F.sum(n).alias("_n"),
         F.min("p").alias("min_p"), F.max("p").alias("max_p"))
+    std = F.sqrt(F.greatest(F.col("_s2") / F.col("_n") - F.col("mean_p") ** 2, F.lit(0.0)))
     joined = stats.join(ece, g) if g else stats.crossJoin(ece)
     return joined.select(*g, "brier", "ece", (F.col("ece") < ece_limit).alias("well_calibrated"),
-                         "mean_p", "std_p", "min_p", "max_p")
+                         "mean_p", std.alias("std_p"), "min_p", "max_p")
 
 
 def score_histogram(scored: DataFrame, groups: Sequence[str], n_bins: int = 30) -> DataFrame:
     """Density of ``p`` in ``n_bins`` equal bins over each (group, label)'s own range; empty bins kept."""
     g = list(groups) + ["label"]
-    ranges = scored.groupBy(*g).agg(F.min("p").alias("lo"), F.max("p").alias("hi"),
-                                    F.count(F.lit(1)).alias("_n"))
+    counts = as_counts(scored, list(groups))
+    long = counts.select(*groups, "p", F.expr("stack(2, 1, pos, 0, neg) as (label, cnt)")).filter("cnt > 0")
+    ranges = long.groupBy(*g).agg(F.min("p").alias("lo"), F.max("p").alias("hi"), F.sum("cnt").alias("_n"))
     ranges = ranges.withColumn("_w", (F.col("hi") - F.col("lo")) / n_bins)
-    # One small row per (group, label): joined back by a hash join that the
-    # planner may broadcast when it is small.
-    binned = (scored.join(ranges, g)
+    # One small row per (group, label), joined back to the equally small counts.
+    binned = (long.join(ranges, g)
               .groupBy(*g, left_closed_bin(F.col("p"), F.col("lo"), F.col("_w"), n_bins).alias("bin"))
-              .agg(F.count(F.lit(1)).alias("count")))
+              .agg(F.sum("cnt").cast("long").alias("count")))
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
     out = grid.join(binned, [*g, "bin"], "left")
     density = F.when(F.col("_w") > 0, F.coalesce(F.col("count"), F.lit(0)) / (F.col("_n") * F.col("_w")))

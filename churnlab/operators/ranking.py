@@ -5,7 +5,9 @@ score of a group, how many positives and negatives score above and below it.
 A window ordered over a whole group would run in one task per group, and a
 single scoring run can hold a third of all rows. Instead:
 
-1. aggregate rows to ``(group, p) -> pos, neg`` (partial, map-side),
+1. aggregate rows to ``(group, p) -> pos, neg`` (partial, map-side) and
+   checkpoint that small table, so the steps below read it instead of
+   recomputing the scored rows,
 2. cut scores in [0, 1] into ``buckets`` equal ranges and total each bucket,
 3. turn bucket totals into offsets with a window over at most ``buckets``
    rows per group,
@@ -22,15 +24,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.session import checkpoint_root
+
 DEFAULT_BUCKETS = 1024
 
 
 def score_counts(scored: DataFrame, groups: Sequence[str], score: str = "p",
-                 label: str = "label") -> DataFrame:
-    """``(groups, p) -> pos, neg``."""
-    return scored.groupBy(*groups, score).agg(
+                 label: str = "label", materialize: bool = True) -> DataFrame:
+    """``(groups, p) -> pos, neg``: the sufficient statistic of every per-group score metric.
+
+    Confusion counts at any threshold, log loss, Brier score, calibration
+    bins, histograms, ROC AUC, average precision and the curves all follow
+    from it. With ``materialize`` it is checkpointed to the shared folder
+    (eagerly, one pass over the scored rows), so jobs that derive several
+    metrics, or join it with its own totals, never rescan the scored rows.
+    The table has at most one row per distinct score and group.
+    """
+    counts = scored.groupBy(*groups, F.col(score).alias("p")).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("neg"))
+    if materialize:
+        checkpoint_root(scored.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    return counts
+
+
+def is_counts(df: DataFrame) -> bool:
+    return "pos" in df.columns and "neg" in df.columns and "label" not in df.columns
+
+
+def as_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``df`` itself if it already holds score counts, else its counts."""
+    return df if is_counts(df) else score_counts(df, groups)
 
 
 def score_cumulatives(scored: DataFrame, groups: Sequence[str], score: str = "p",
@@ -41,7 +66,8 @@ def score_cumulatives(scored: DataFrame, groups: Sequence[str], score: str = "p"
     negatives scoring strictly below it. Scores must lie in [0, 1].
     """
     g = list(groups)
-    counts = score_counts(scored, g, score, label).withColumn(
+    score = "p"
+    counts = as_counts(scored, g).withColumn(
         "_b", F.least(F.floor(F.col(score) * buckets), F.lit(buckets - 1)).cast("int"))
     totals = counts.groupBy(*g, "_b").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     wb = Window.partitionBy(*g).orderBy("_b")
@@ -96,9 +122,12 @@ def binned_roc_auc(scored: DataFrame, groups: Sequence[str], score: str = "p",
     positive-negative pairs that share a bin but differ in score.
     """
     b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
-    counts = scored.groupBy(*groups, b.alias("_bin")).agg(
-        F.sum(F.col(label).cast("long")).alias("pos"),
-        F.sum((1 - F.col(label)).cast("long")).alias("neg"))
+    if is_counts(scored):
+        counts = scored.groupBy(*groups, b.alias("_bin")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    else:
+        counts = scored.groupBy(*groups, b.alias("_bin")).agg(
+            F.sum(F.col(label).cast("long")).alias("pos"),
+            F.sum((1 - F.col(label)).cast("long")).alias("neg"))
     w = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.withColumn("_neg_lt", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     agg = cum.groupBy(*groups).agg(

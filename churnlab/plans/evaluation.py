@@ -62,7 +62,7 @@ CLASSIFICATION_METRICS_SQL = ("WITH " + SCORED_ROWS_CTE + ", counts AS ("
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC AUC per run (ties count one half); NULL with one class."""
-    return ranking.roc_auc(_scored(spark, base_dir), RUN)
+    return ranking.roc_auc(ranking.score_counts(_scored(spark, base_dir), RUN), RUN)
 
 
 _CUMULATIVE_SQL = """,
@@ -89,7 +89,7 @@ def approx_roc_auc(spark: SparkSession, base_dir: str, bins: int = 16384) -> Dat
 
 def average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
     """Step-wise average precision per run over its distinct scores."""
-    return ranking.average_precision(_scored(spark, base_dir), RUN)
+    return ranking.average_precision(ranking.score_counts(_scored(spark, base_dir), RUN), RUN)
 
 
 AVERAGE_PRECISION_SQL = "WITH " + SCORED_ROWS_CTE + _CUMULATIVE_SQL + """
@@ -109,7 +109,7 @@ FROM scored GROUP BY run_id"""
 
 
 def _curve_points(spark, base_dir):
-    return ranking.score_cumulatives(_scored(spark, base_dir), RUN)
+    return ranking.score_cumulatives(ranking.score_counts(_scored(spark, base_dir), RUN), RUN)
 
 
 def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,11 +151,17 @@ UNION ALL SELECT DISTINCT run_id, NULL, 1.0, 0.0 FROM w"""
 # ---------------------------------------------------------------- leaderboard
 
 def run_metrics_table(scored: DataFrame) -> DataFrame:
-    """The eight evaluation metrics per run: classification at 0.5, AUC, AP, log loss."""
-    cls = ev.classification_metrics(scored, RUN)
-    auc = ranking.roc_auc(scored, RUN)
-    ap = ranking.average_precision(scored, RUN)
-    ll = ev.log_loss(scored, RUN)
+    """The eight evaluation metrics per run: classification at 0.5, AUC, AP, log loss.
+
+    All eight derive from one checkpointed table of score counts per run.
+    """
+    counts = ranking.as_counts(scored, RUN)
+    conf = ev.confusion_from_counts(counts, RUN)
+    m = ev.metric_columns()
+    cls = conf.select(*RUN, *[v.alias(k) for k, v in m.items()])
+    auc = ranking.roc_auc(counts, RUN)
+    ap = ranking.average_precision(counts, RUN)
+    ll = ev.log_loss(counts, RUN)
     return cls.join(auc, RUN, "left").join(ap, RUN, "left").join(ll, RUN, "left")
 
 
@@ -164,8 +170,7 @@ _LEADER_METRICS = ["accuracy", "precision", "recall", "f1", "f1_macro", "roc_auc
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per run, metrics rounded half-to-even to 4 places, ranked by rounded F1."""
-    scored = _scored(spark, base_dir).persist()
-    metrics = run_metrics_table(scored)
+    metrics = run_metrics_table(_scored(spark, base_dir))
     names = read_table(spark, base_dir, "model_runs").select("run_id", "run_name")
     rounded = metrics.select("run_id", *[F.bround(c, 4).alias(c) for c in _LEADER_METRICS])
     joined = rounded.join(F.broadcast(names), "run_id", "left")
@@ -227,7 +232,7 @@ FROM scored GROUP BY ALL"""
 
 
 def calibration_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.calibration_summary(_scored(spark, base_dir), RUN)
+    return ev.calibration_summary(ranking.score_counts(_scored(spark, base_dir), RUN), RUN)
 
 
 _ECE_SQL = """
@@ -251,12 +256,14 @@ def _latest_per_run_key(scored: DataFrame, run_id: str) -> DataFrame:
 def compare_score_sets(paired: DataFrame, ece_limit: float = 0.05) -> DataFrame:
     """Brier and ECE of ``p_before`` and ``p_after`` on the same rows, and their reductions."""
     long = paired.select("label", F.expr("stack(2, 'before', p_before, 'after', p_after) as (which, p)"))
-    summary = ev.calibration_summary(long, ["which"])
+    counts = ranking.score_counts(long, ["which"])
+    summary = ev.calibration_summary(counts, ["which"])
+    n = counts.filter(F.col("which") == "before").agg(F.sum(F.col("pos") + F.col("neg")).cast("long").alias("n"))
     piv = summary.groupBy().pivot("which", ["before", "after"]).agg(F.first("brier").alias("brier"),
                                                                     F.first("ece").alias("ece"))
-    n = paired.agg(F.count(F.lit(1)).alias("n"))
     return piv.crossJoin(n).select(
-        "n", F.col("before_brier").alias("brier_before"), F.col("after_brier").alias("brier_after"),
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.col("before_brier").alias("brier_before"), F.col("after_brier").alias("brier_after"),
         (F.col("before_brier") - F.col("after_brier")).alias("brier_reduction"),
         F.col("before_ece").alias("ece_before"), F.col("after_ece").alias("ece_after"),
         (F.col("before_ece") - F.col("after_ece")).alias("ece_reduction"),
@@ -303,7 +310,7 @@ SELECT (SELECT count(*) FROM pair) AS n,
 
 
 def score_histogram(spark: SparkSession, base_dir: str, n_bins: int = 30) -> DataFrame:
-    return ev.score_histogram(_scored(spark, base_dir), RUN, n_bins)
+    return ev.score_histogram(ranking.score_counts(_scored(spark, base_dir), RUN), RUN, n_bins)
 
 
 SCORE_HISTOGRAM_SQL = "WITH " + SCORED_ROWS_CTE + """,
@@ -356,11 +363,12 @@ def utc_month(ts):
 
 def monthly_run_monitoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and UTC calendar month of scoring: volume, mean score, ROC AUC, Brier and ECE."""
-    scored = _scored(spark, base_dir).withColumn("month", utc_month(F.col("scored_at"))).persist()
+    scored = _scored(spark, base_dir).withColumn("month", utc_month(F.col("scored_at")))
     g = ["run_id", "month"]
-    cal = ev.calibration_summary(scored, g).select(*g, "brier", "ece", "mean_p")
-    n = scored.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
-    auc = ranking.roc_auc(scored, g)
+    counts = ranking.score_counts(scored, g)
+    cal = ev.calibration_summary(counts, g).select(*g, "brier", "ece", "mean_p")
+    n = counts.groupBy(*g).agg(F.sum(F.col("pos") + F.col("neg")).cast("long").alias("n"))
+    auc = ranking.roc_auc(counts, g)
     return n.join(cal, g).join(auc, g, "left").select(*g, "n", "mean_p", "roc_auc", "brier", "ece")
 
 
