@@ -7,11 +7,11 @@ pivot pruning, so neighbours are found approximately in two phases:
    cut into ranges of roughly equal size, and each point takes the
    ``window`` points before and after it in projected order.
 2. NN-Descent (Dong, Moses and Li, 2011): each round a point's candidates are
-   its current neighbours, their neighbours and the points that list it as a
-   neighbour; exact distances keep the best ``pool``. A few rounds reach
-   near-exact neighbour lists.
+   its current neighbours, the neighbours of its nearest ``hop`` neighbours
+   and the points that list it as a neighbour; exact distances keep the
+   best ``pool``. A few rounds reach near-exact neighbour lists.
 
-Every round is a pair of equi-joins over at most points x pool x pool rows,
+Every round is a pair of equi-joins over at most points x (2 pool + hop^2) rows,
 so work grows linearly with the number of points. Each round's neighbour
 table is checkpointed to cut the lineage. Distance ties go to the smaller
 order key.
@@ -69,13 +69,16 @@ def _best(pairs: DataFrame, pts: DataFrame, pool: int) -> DataFrame:
 
 
 def approx_knn(points: DataFrame, id_col: str, vec_col: str, k: int, order_col: str | None = None,
-               directions: int = 8, window: int = 8, pool: int = 16, rounds: int = 3,
+               directions: int = 8, window: int = 8, pool: int | None = None, hop: int = 8, rounds: int = 3,
                rows_per_range: int = 20000, seed: int = 42) -> DataFrame:
-    """(id, nb_id, dist, nb_rank) for the ``k`` nearest other points found (``k <= pool``).
+    """(id, nb_id, dist, nb_rank) for the ``k`` nearest other points found.
 
-    ``order_col`` (default ``id_col``) breaks distance ties; NULL coordinates
-    must be filled before the call.
+    Each point keeps ``pool`` candidates (default 16, or 8 for a single
+    neighbour); a round explores the neighbours of its best ``hop``
+    neighbours. ``order_col`` (default ``id_col``) breaks distance ties; NULL
+    coordinates must be filled before the call.
     """
+    pool = pool or (8 if k <= 1 else max(16, 2 * k + 6))
     order_col = order_col or id_col
     checkpoint_root(points.sparkSession)
     pts = points.select(F.col(id_col).alias("_id"), F.col(order_col).alias("_ord"),
@@ -85,7 +88,8 @@ def approx_knn(points: DataFrame, id_col: str, vec_col: str, k: int, order_col:
         "_id", "_nb", "dist", "nb_rank").checkpoint()
     for _ in range(rounds):
         edges = nb.select("_id", "_nb")
-        two_hop = edges.alias("a").join(edges.alias("b"), F.col("a._nb") == F.col("b._id")).select(
+        near = nb.filter(F.col("nb_rank") <= hop).select("_id", "_nb")
+        two_hop = near.alias("a").join(near.alias("b"), F.col("a._nb") == F.col("b._id")).select(
             F.col("a._id").alias("_id"), F.col("b._nb").alias("_nb"))
         reverse = edges.select(F.col("_nb").alias("_id"), F.col("_id").alias("_nb"))
         nb = _best(edges.unionByName(two_hop).unionByName(reverse), pts, pool).select(
