@@ -97,14 +97,3 @@ def approx_knn(points: DataFrame, id_col: str, vec_col: str, k: int, order_col:
     pts.unpersist()
     return nb.filter(F.col("nb_rank") <= k).select(F.col("_id").alias("id"), F.col("_nb").alias("nb_id"),
                                                    "dist", "nb_rank")
-
-
-def exact_knn_small(points: DataFrame, id_col: str, vec_col: str, k: int, order_col: str | None = None) -> DataFrame:
-    """Brute-force neighbours for small inputs and tests: every pair is compared."""
-    order_col = order_col or id_col
-    a = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("_x"))
-    b = points.select(F.col(id_col).alias("nb_id"), F.col(order_col).alias("_o"), F.col(vec_col).alias("_y"))
-    d = a.crossJoin(b).filter(F.col("id") != F.col("nb_id")).select(
-        "id", "nb_id", "_o", F.sqrt(squared_distance(F.col("_x"), F.col("_y"))).alias("dist"))
-    w = Window.partitionBy("id").orderBy("dist", "_o")
-    return d.withColumn("nb_rank", F.row_number().over(w)).filter(F.col("nb_rank") <= k).drop("_o")

@@ -1,11 +1,10 @@
-"""Skew-aware many-to-one join.
-
-A hot key (a QA account, a bot) can hold a large share of a fact table. A hash
-join sends all of its rows to one task. ``split_hot_join`` finds the keys whose
-share exceeds ``hot_share``; there are at most ``1 / hot_share`` of them, so
-their dimension rows have a proven size bound and are broadcast, while the
-hot fact rows stay spread over all tasks. Cold keys use an ordinary shuffle
-join.
+"""Hot-key detection for skew-aware joins.
+
+A hot key (a QA account, a bot) can hold a large share of a fact table, and a
+hash join sends all of its rows to one task. The keys whose share exceeds
+``hot_share`` number at most ``1 / hot_share``, so their dimension rows have a
+proven size bound and can be broadcast while the hot fact rows stay spread
+over all tasks (see :func:`churnlab.operators.scored.join_scores`).
 """
 
 from __future__ import annotations
@@ -30,16 +29,3 @@ def collect_hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_
     limit = int(1 / hot_share) + 1
     rows = hot_keys(facts, key, hot_share).limit(limit).collect()
     return [r[0] for r in rows]
-
-
-def split_hot_join(facts: DataFrame, dims: DataFrame, key: str,
-                   hot_share: float = DEFAULT_HOT_SHARE, how: str = "inner") -> DataFrame:
-    """``facts`` joined to ``dims`` (one row per key) with hot keys broadcast."""
-    hot = F.broadcast(hot_keys(facts, key, hot_share).withColumn("_hot", F.lit(True)))
-    tagged = facts.join(hot, key, "left")
-    cold_facts = tagged.filter(F.col("_hot").isNull()).drop("_hot")
-    hot_facts = tagged.filter(F.col("_hot")).drop("_hot")
-    hot_dims = F.broadcast(dims.join(hot.select(key), key, "left_semi"))
-    cold = cold_facts.join(dims, key, how)
-    warm = hot_facts.join(hot_dims, key, how)
-    return cold.unionByName(warm)

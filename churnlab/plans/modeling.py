@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlab.models import prepare
 from churnlab.models.workspace import workspace
+from churnlab.plans.sqlparts import CURRENT_SUBSCRIBERS_CTE
 from churnlab.session import input_tag, work_path
 
 
@@ -77,3 +78,15 @@ def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 def random_undersample(spark: SparkSession, base_dir: str) -> DataFrame:
     train = workspace(spark, base_dir).split("train").select("customer_key", F.col("label").cast("int").alias("label"))
     return prepare.undersample(train).select("customer_key", "label")
+
+
+_TENURE_GROUP_SQL = ("CASE WHEN tenure IS NULL OR tenure < 0 THEN NULL WHEN tenure <= 12 THEN '0-12' "
+                     "WHEN tenure <= 24 THEN '13-24' WHEN tenure <= 48 THEN '25-48' "
+                     "WHEN tenure <= 72 THEN '49-72' ELSE '72+' END")
+
+LABEL_ENCODE_SQL = "WITH " + CURRENT_SUBSCRIBERS_CTE + ",\nlong AS (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", coalesce({_TENURE_GROUP_SQL if c == 'tenure_group' else c}, 'nan') AS value "
+    f"FROM current_subscribers" for c in prepare.CATEGORICAL) + """),
+counts AS (SELECT "column", value, count(*) AS n FROM long GROUP BY ALL)
+SELECT "column", value, (row_number() OVER (PARTITION BY "column" ORDER BY value) - 1)::INT AS code, n
+FROM counts"""

@@ -14,7 +14,7 @@ from churnlab.models.calibration import apply_isotonic, fit_isotonic
 from churnlab.models.treeshap import FlatTree, tree_shap
 from churnlab.models.workspace import workspace
 from churnlab.operators import ranking
-from churnlab.operators.neighbors import approx_knn, exact_knn_small
+from churnlab.operators.neighbors import approx_knn, squared_distance
 from churnlab.operators.sampling import hash_rank
 
 
@@ -80,6 +80,17 @@ def test_undersample_balances_and_repeats(ws):
         prepare.undersample(train, strategy="bogus")
 
 
+def exact_knn_small(points, id_col, vec_col, k):
+    """Brute-force neighbours: every pair compared (small inputs only)."""
+    from pyspark.sql import Window
+    a = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("_x"))
+    b = points.select(F.col(id_col).alias("nb_id"), F.col(vec_col).alias("_y"))
+    d = a.crossJoin(b).filter(F.col("id") != F.col("nb_id")).select(
+        "id", "nb_id", F.sqrt(squared_distance(F.col("_x"), F.col("_y"))).alias("dist"))
+    w = Window.partitionBy("id").orderBy("dist", "nb_id")
+    return d.withColumn("nb_rank", F.row_number().over(w)).filter(F.col("nb_rank") <= k)
+
+
 def test_neighbours_match_brute_force(spark, ws):
     pts = ws.split("train").filter("label = 1").select(
         "customer_key", resample.filled(F.col("features")).alias("x"))

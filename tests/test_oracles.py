@@ -2,7 +2,7 @@
 
 import pytest
 
-from churnlab.plans import business, evaluation, maintenance, runs, scenarios, segments, subscribers
+from churnlab.plans import business, evaluation, maintenance, modeling, runs, scenarios, segments, subscribers
 from tests.oracle import assert_matches
 
 JOBS = [
@@ -23,7 +23,7 @@ JOBS = [
     (segments, n) for n in ["risk_segments", "segment_profiles", "segment_category_mix", "segment_summary",
                             "top_risk_customers", "segment_roi", "budget_allocation", "explore_customers",
                             "explorer_kpis"]
-] + [(runs, n) for n in ["best_run", "tuning_report", "run_logging"]]
+] + [(runs, n) for n in ["best_run", "tuning_report", "run_logging"]] + [(modeling, "label_encode")]
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
