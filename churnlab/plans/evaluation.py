@@ -382,3 +382,56 @@ auc AS (SELECT run_id, CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0
 st AS (SELECT run_id, count(*) AS n, avg(p) AS mean_p, avg((p - label) ^ 2) AS brier FROM scored GROUP BY run_id)
 SELECT split_part(st.run_id, '|', 1) AS run_id, split_part(st.run_id, '|', 2) AS month, n, mean_p, roc_auc, brier, ece
 FROM st JOIN auc USING (run_id) JOIN ece USING (run_id)"""
+
+
+# Drift levels of the population stability index.
+PSI_MODERATE = 0.1
+PSI_MAJOR = 0.2
+PSI_FLOOR = 1e-4
+
+
+def score_drift(spark: SparkSession, base_dir: str, n_bins: int = 10) -> DataFrame:
+    """Population stability of each run's score distribution from one UTC month to the next.
+
+    Valid score events (each once) are counted per (run, month, right-closed
+    bin): one partial aggregate. Shares are compared with the run's previous
+    month present: PSI = sum over bins of (a - e) * ln(a / e), shares floored
+    at 1e-4; above 0.1 is 'moderate', above 0.2 'major' drift.
+    """
+    from churnlab.functions.bins import right_closed_bin
+    from churnlab.operators.scored import read_scores, valid_probability
+    scores = (read_scores(spark, base_dir).filter(valid_probability(F.col("churn_probability")))
+              .select("score_id", "run_id", "scored_at", F.col("churn_probability").alias("p")).distinct())
+    binned = scores.groupBy("run_id", utc_month(F.col("scored_at")).alias("month"),
+                            right_closed_bin(F.col("p"), n_bins).alias("bin")).agg(F.count(F.lit(1)).alias("c"))
+    months = binned.groupBy("run_id", "month").agg(F.sum("c").alias("n"))
+    # One row per (run, month): the ordering window sees months, not scores.
+    months = months.withColumn("prev_month", F.lag("month").over(Window.partitionBy("run_id").orderBy("month")))
+    grid = months.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
+    cur = grid.join(binned, ["run_id", "month", "bin"], "left").select(
+        "run_id", "month", "prev_month", "n", "bin", (F.coalesce("c", F.lit(0)) / F.col("n")).alias("a"))
+    prev = cur.select("run_id", F.col("month").alias("prev_month"), "bin", F.col("a").alias("e"))
+    paired = cur.filter(F.col("prev_month").isNotNull()).join(prev, ["run_id", "prev_month", "bin"])
+    a = F.greatest(F.col("a"), F.lit(PSI_FLOOR))
+    e = F.greatest(F.col("e"), F.lit(PSI_FLOOR))
+    psi = paired.groupBy("run_id", "month", "prev_month", "n").agg(F.sum((a - e) * F.log(a / e)).alias("psi"))
+    level = (F.when(F.col("psi") > PSI_MAJOR, "major").when(F.col("psi") > PSI_MODERATE, "moderate")
+             .otherwise("stable"))
+    return psi.select("run_id", "month", "prev_month", "n", "psi", level.alias("drift"))
+
+
+SCORE_DRIFT_SQL = """
+WITH s AS (SELECT DISTINCT score_id, run_id, scored_at, churn_probability AS p FROM score_log
+           WHERE churn_probability IS NOT NULL AND NOT isnan(churn_probability) AND churn_probability BETWEEN 0 AND 1),
+b AS (SELECT run_id, strftime(scored_at AT TIME ZONE 'UTC', '%Y-%m') AS month, """ + RIGHT_CLOSED_BIN_10_SQL + """ AS bin,
+        count(*) AS c FROM s GROUP BY ALL),
+m AS (SELECT run_id, month, sum(c) AS n, lag(month) OVER (PARTITION BY run_id ORDER BY month) AS prev_month
+      FROM b GROUP BY run_id, month),
+g AS (SELECT m.*, unnest(range(1, 11)) AS bin FROM m),
+cur AS (SELECT g.run_id, g.month, g.prev_month, g.n, g.bin, coalesce(b.c, 0) / g.n AS a
+        FROM g LEFT JOIN b ON b.run_id = g.run_id AND b.month = g.month AND b.bin = g.bin)
+SELECT c.run_id, c.month, c.prev_month, c.n,
+       sum((greatest(c.a, 1e-4) - greatest(p.a, 1e-4)) * ln(greatest(c.a, 1e-4) / greatest(p.a, 1e-4))) AS psi,
+       CASE WHEN psi > 0.2 THEN 'major' WHEN psi > 0.1 THEN 'moderate' ELSE 'stable' END AS drift
+FROM cur c JOIN cur p ON p.run_id = c.run_id AND p.month = c.prev_month AND p.bin = c.bin
+GROUP BY c.run_id, c.month, c.prev_month, c.n"""

@@ -15,7 +15,8 @@ JOBS = [
     (evaluation, n) for n in ["confusion_matrix", "classification_metrics", "roc_auc", "average_precision",
                               "log_loss", "roc_curve", "pr_curve", "model_leaderboard", "strategy_tradeoffs",
                               "calibration_curve", "calibration_assessment", "calibration_comparison",
-                              "score_histogram", "example_customers", "monthly_run_monitoring"]
+                              "score_histogram", "example_customers", "monthly_run_monitoring",
+                              "score_drift"]
 ] + [
     (business, n) for n in ["threshold_costs", "optimal_threshold", "business_impact", "campaign_scenarios",
                             "campaign_roi", "campaign_threshold", "cost_sensitivity_grid"]
