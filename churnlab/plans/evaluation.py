@@ -171,9 +171,10 @@ _LEADER_METRICS = ["accuracy", "precision", "recall", "f1", "f1_macro", "roc_auc
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per run, metrics rounded half-to-even to 4 places, ranked by rounded F1."""
     metrics = run_metrics_table(_scored(spark, base_dir))
+    # The run table is joined without a hint: Spark broadcasts it only if its size check allows.
     names = read_table(spark, base_dir, "model_runs").select("run_id", "run_name")
     rounded = metrics.select("run_id", *[F.bround(c, 4).alias(c) for c in _LEADER_METRICS])
-    joined = rounded.join(F.broadcast(names), "run_id", "left")
+    joined = rounded.join(names, "run_id", "left")
     # One row per run: the ranking window sees as many rows as there are runs.
     rank = F.row_number().over(Window.orderBy(F.desc("f1"), F.asc("run_id")))
     return joined.select(rank.alias("rank"), "run_id", "run_name", *_LEADER_METRICS)
