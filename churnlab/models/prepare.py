@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnlab.functions.features import ENGINEERED_FEATURES
 from churnlab.operators.cleaning import add_features, clean_subscribers, median_monthly_charge
 from churnlab.operators.current import current_rows
-from churnlab.operators.sampling import hash_rank, largest_remainder
+from churnlab.operators.sampling import bucket_bits, hash_rank, largest_remainder
 from churnlab.sources.tables import RAW_COLUMNS, read_subscribers
 
 CATEGORICAL = ["gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
@@ -66,7 +66,7 @@ def stratified_split(rows: DataFrame, key: str = "customer_key", label: str = "l
     train_q = largest_remainder(n_train, counts)
     rest = {k: counts[k] - train_q[k] for k in counts}
     val_q = largest_remainder(n_val, rest)
-    ranked = hash_rank(rows, [label], key, seed)
+    ranked = hash_rank(rows, [label], key, seed, bits=bucket_bits(n))
     cut_train = F.lit(None).cast("long")
     cut_val = F.lit(None).cast("long")
     for k in counts:
@@ -189,6 +189,6 @@ def undersample(train: DataFrame, key: str = "customer_key", label: str = "label
         return train
     minority = min(counts, key=lambda k: (counts[k], k))
     n_min = counts[minority]
-    ranked = hash_rank(train, [label], key, seed)
+    ranked = hash_rank(train, [label], key, seed, bits=bucket_bits(sum(counts.values())))
     keep = (F.col(label) == minority) | (F.col("rank") <= n_min)
     return ranked.filter(keep).drop("rank")

@@ -10,6 +10,7 @@ number or layout of partitions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,8 +19,14 @@ from pyspark.sql import functions as F
 from churnlab.functions.hashing import stable_hash
 
 
+def bucket_bits(n_rows: int, rows_per_bucket: int = 100_000) -> int:
+    """Hash bits for ``hash_rank`` so a bucket holds about ``rows_per_bucket`` rows (10 to 20 bits)."""
+    return int(min(20, max(10, math.ceil(math.log2(max(n_rows, 1) / rows_per_bucket)))))
+
+
 def hash_rank(df: DataFrame, groups: Sequence[str], key: str, seed: int | str = 42,
               bits: int = 10, rank_col: str = "rank") -> DataFrame:
+    """Rank 1..n within each group by seeded hash of ``key``; the result does not depend on ``bits``."""
     g = list(groups)
     h = stable_hash(str(seed), F.col(key))
     with_h = df.withColumn("_h", h).withColumn("_hb", F.shiftright(F.col("_h"), 32 - bits).cast("int"))

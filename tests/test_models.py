@@ -37,7 +37,8 @@ def test_hash_rank_does_not_depend_on_partitioning(spark):
     df = spark.range(500).select(F.col("id").cast("string").alias("k"), (F.col("id") % 2).alias("g"))
     a = {r.k: r["rank"] for r in hash_rank(df.repartition(1), ["g"], "k", 7).collect()}
     b = {r.k: r["rank"] for r in hash_rank(df.repartition(7), ["g"], "k", 7).collect()}
-    assert a == b
+    c = {r.k: r["rank"] for r in hash_rank(df.repartition(3), ["g"], "k", 7, bits=14).collect()}
+    assert a == b == c
     assert sorted(v for k, v in a.items() if int(k) % 2 == 0) == list(range(1, 251))
 
 
