@@ -38,13 +38,24 @@ def latest_per_key(df: DataFrame, key: Column | str, order: Sequence[str],
     return out.select(*cols)
 
 
+# Fields compared, after the extract time, to choose among distinct rows of one
+# customer exported at the same time (greatest wins; NULL is smallest). They are
+# the fields later extracts change, so every job picks the same row whatever
+# other columns it reads.
+TIE_BREAK = ["Churn", "tenure", "Contract", "customerID"]
+
+
 def current_rows(subscribers: DataFrame, columns: Sequence[str] = tuple(RAW_COLUMNS),
                  count_name: str | None = None) -> DataFrame:
     """Current subscriber rows: per trimmed upper-cased customerID, the latest extract.
 
-    Among distinct rows sharing the latest ``extracted_at`` the choice is fixed
-    by comparing the remaining selected columns in order.
+    Among distinct rows sharing the latest ``extracted_at`` the one greatest
+    by :data:`TIE_BREAK`, then by the remaining selected columns, is kept.
     """
-    payload = [c for c in columns if c != "extracted_at"]
-    return latest_per_key(subscribers, customer_key("customerID"), ["extracted_at"], payload,
-                          count_name=count_name)
+    order = ["extracted_at"] + TIE_BREAK
+    payload = [c for c in columns if c not in order]
+    out = latest_per_key(subscribers, customer_key("customerID"), order, payload, count_name=count_name)
+    keep = ["customer_key"] + [c for c in out.columns if c in columns and c != "customer_key"]
+    if count_name:
+        keep.append(count_name)
+    return out.select(*dict.fromkeys(keep))

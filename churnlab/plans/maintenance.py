@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.cleaning import customer_key
 from churnlab.operators.cleaning import clean_subscribers
+from churnlab.operators.current import TIE_BREAK
 from churnlab.operators.upsert import upsert
 from churnlab.plans.subscribers import schema_issues
 from churnlab.session import input_tag, work_path
@@ -52,7 +53,8 @@ def apply_extract(spark: SparkSession, table: str, extract: DataFrame, batch_id:
     A newer extract replaces a customer's row, an older one is ignored, and a
     batch applied twice changes nothing.
     """
-    return upsert(spark, table, extract_batch(extract), batch_id, "customer_key", ["extracted_at"], "n_extracts")
+    return upsert(spark, table, extract_batch(extract), batch_id, "customer_key", ["extracted_at", *TIE_BREAK],
+                  "n_extracts")
 
 
 def current_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def current_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
 CURRENT_SUBSCRIBERS_SQL = """
 SELECT customer_key, customerID, Contract, tenure, Churn, extracted_at, n_extracts FROM (
   SELECT *, upper(trim(customerID)) AS customer_key,
-         row_number() OVER (PARTITION BY upper(trim(customerID)) ORDER BY extracted_at DESC) AS rn,
+         row_number() OVER (PARTITION BY upper(trim(customerID))
+                            ORDER BY extracted_at DESC, Churn DESC NULLS LAST, tenure DESC NULLS LAST,
+                                     Contract DESC NULLS LAST, customerID DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY upper(trim(customerID))) AS n_extracts
   FROM subscribers) WHERE rn = 1"""
 

@@ -9,7 +9,8 @@ current_subscribers AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, upper(trim(customerID)) AS customer_key,
            row_number() OVER (PARTITION BY upper(trim(customerID))
-                              ORDER BY extracted_at DESC) AS rn
+                              ORDER BY extracted_at DESC, Churn DESC NULLS LAST, tenure DESC NULLS LAST,
+                                       Contract DESC NULLS LAST, customerID DESC NULLS LAST) AS rn
     FROM subscribers) WHERE rn = 1)"""
 
 # Valid, deduplicated score events joined to the current subscriber's label.
