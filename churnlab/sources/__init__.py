@@ -7,3 +7,5 @@ from churnlab.sources.tables import (
     read_subscribers,
     read_table,
 )
+
+__all__ = ["RAW_COLUMNS", "SUBSCRIBER_SCHEMA", "read_subscriber_csv", "read_subscribers", "read_table"]
