@@ -86,3 +86,22 @@ def test_run_history_keeps_one_row_per_run_and_metric(spark, sf001, tmp_path):
     out = runs.log_runs(spark, scored_rows(spark, sf001), runs_df, history)
     assert out.count() == out.select("run_id", "metric").distinct().count()
     assert out.groupBy("run_id").count().filter(F.col("count") != 8).count() == 0
+
+
+def test_csv_extract_is_typed_by_name(spark, tmp_path):
+    from churnlab.operators.cleaning import clean_subscribers
+    from churnlab.sources.tables import read_subscriber_csv
+    path = tmp_path / "extract.csv"
+    # Made-up extract lines: a blank tenure and a blank total must not fail the read.
+    path.write_text("customerID,SeniorCitizen,tenure,MonthlyCharges,TotalCharges,Churn\n"
+                    "A-1,0,12,50.5,606.00,Yes\n"
+                    "A-2,1, ,20.0, ,No\n")
+    df = read_subscriber_csv(spark, str(path))
+    assert dict(df.dtypes) == {"customerID": "string", "SeniorCitizen": "int", "tenure": "int",
+                               "MonthlyCharges": "double", "TotalCharges": "string", "Churn": "string"}
+    rows = clean_subscribers(df).orderBy("customerID").collect()
+    assert [r.tenure for r in rows] == [12, None]
+    assert [r.TotalCharges for r in rows] == [606.0, 20.0]
+    assert [r.Churn for r in rows] == [1, 0]
+    with pytest.raises(AnalysisException):
+        read_subscriber_csv(spark, str(tmp_path / "missing.csv")).count()
