@@ -196,3 +196,19 @@ def test_linear_attributions_add_up_to_log_odds(spark, ws):
     raw = model.transform(ws.split("val")).select("customer_key", vector_to_array("rawPrediction")[1].alias("m"))
     err = total.join(raw, "customer_key").agg(F.max(F.abs(F.col("s") + base - F.col("m")))).first()[0]
     assert err < 1e-9
+
+
+def test_model_what_if_recomputes_features_and_keeps_unchanged_rows(spark, ws, sf001):
+    from churnlab.operators.current import current_rows
+    from churnlab.plans.counterfactuals import best_model_intervention, score_scenarios
+    from churnlab.sources.tables import RAW_COLUMNS, read_subscribers
+    model = T.fit("logistic_regression", ws.split("train"), maxIter=50)
+    pipeline = T.scoring_pipeline(ws, model)
+    current = current_rows(read_subscribers(spark, sf001), RAW_COLUMNS + ["extracted_at"])
+    out = score_scenarios(pipeline, current).persist()
+    assert out.count() == 7 * current.count()
+    same = out.join(current.filter("Contract = 'Two year'").select("customer_key"), "customer_key") \
+        .filter("scenario = 'two_year'")
+    assert same.count() > 0 and same.filter(F.col("delta_pp") != 0).count() == 0
+    best = best_model_intervention(out)
+    assert best.count() == current.count()
