@@ -37,14 +37,34 @@ def split_report(spark: SparkSession, base_dir: str) -> DataFrame:
 ROUNDTRIP_COLUMNS = ["customer_key", "split", "label", "tenure", "MonthlyCharges", "TotalCharges"]
 
 
-def write_splits(featured_split: DataFrame, path: str) -> None:
-    """Write all rows to one folder, one partition per split, replacing earlier output; no index column."""
-    featured_split.write.mode("overwrite").partitionBy("split").parquet(path)
-
-
-def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Read one split back; the partition filter prunes the other folders."""
-    return spark.read.parquet(path).filter(F.col("split") == split)
+def write_splits(featured_split: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write all rows to one folder, one partition per split, replacing earlier output; no index column.
+
+    ``fmt`` is ``parquet`` or ``csv`` (with a header line).
+    """
+    writer = featured_split.write.mode("overwrite").partitionBy("split")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported split format {fmt!r}")
+
+
+def read_split(spark: SparkSession, path: str, split: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read one split back; the partition filter prunes the other folders.
+
+    CSV needs the written ``schema`` (without ``split``) to restore the types.
+    """
+    if fmt == "csv":
+        reader = spark.read.option("header", True)
+        if schema is not None:
+            from pyspark.sql import types as T
+            reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("split", T.StringType())]))
+        df = reader.csv(path)
+    else:
+        df = spark.read.parquet(path)
+    return df.filter(F.col("split") == split)
 
 
 def split_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -105,3 +105,16 @@ def test_csv_extract_is_typed_by_name(spark, tmp_path):
     assert [r.Churn for r in rows] == [1, 0]
     with pytest.raises(AnalysisException):
         read_subscriber_csv(spark, str(tmp_path / "missing.csv")).count()
+
+
+def test_split_round_trip_as_csv(spark, sf001, tmp_path):
+    from churnlab.models.workspace import workspace
+    ws = workspace(spark, sf001)
+    rows = ws.featured.select(*modeling.ROUNDTRIP_COLUMNS)
+    path = str(tmp_path / "splits_csv")
+    modeling.write_splits(rows, path, fmt="csv")
+    schema = rows.drop("split").schema
+    back = modeling.read_split(spark, path, "test", fmt="csv", schema=schema).select(*modeling.ROUNDTRIP_COLUMNS)
+    assert dict(back.dtypes) == dict(rows.dtypes)
+    want = rows.filter("split = 'test'")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
