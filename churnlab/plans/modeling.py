@@ -110,3 +110,47 @@ LABEL_ENCODE_SQL = "WITH " + CURRENT_SUBSCRIBERS_CTE + ",\nlong AS (" + "\nUNION
 counts AS (SELECT "column", value, count(*) AS n FROM long GROUP BY ALL)
 SELECT "column", value, (row_number() OVER (PARTITION BY "column" ORDER BY value) - 1)::INT AS code, n
 FROM counts"""
+
+
+# The seeded split in SQL: ranks by the first 8 hex digits of md5('42:' || key) within each
+# label, sizes 70/15/15 with floors, label quotas shared by largest remainder (ties to label 0).
+_SPLIT_CTE = CURRENT_SUBSCRIBERS_CTE + """,
+lab AS (SELECT customer_key, CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS label,
+               ('0x' || substr(md5('42:' || customer_key), 1, 8))::BIGINT AS h FROM current_subscribers),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY h, customer_key) AS rk FROM lab),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS n1, count(*) FILTER (WHERE label = 0) AS n0
+        FROM lab),
+s1 AS (SELECT *, floor(0.7 * n)::BIGINT AS ntr FROM tot),
+s2 AS (SELECT *, (ntr * n1)::DOUBLE / n AS e1, (ntr * n0)::DOUBLE / n AS e0 FROM s1),
+s3 AS (SELECT *, floor(e1)::BIGINT AS f1, floor(e0)::BIGINT AS f0 FROM s2),
+s4 AS (SELECT *, CASE WHEN ntr - f1 - f0 > 0 AND (e1 - f1) > (e0 - f0) THEN f1 + 1 ELSE f1 END AS tr1,
+              CASE WHEN ntr - f1 - f0 > 0 AND NOT ((e1 - f1) > (e0 - f0)) THEN f0 + 1 ELSE f0 END AS tr0 FROM s3),
+s5 AS (SELECT *, n - ntr AS rest, n1 - tr1 AS r1, n0 - tr0 AS r0, floor(0.5 * (n - ntr))::BIGINT AS nva FROM s4),
+s6 AS (SELECT *, (nva * r1)::DOUBLE / rest AS v1e, (nva * r0)::DOUBLE / rest AS v0e FROM s5),
+s7 AS (SELECT *, floor(v1e)::BIGINT AS g1, floor(v0e)::BIGINT AS g0 FROM s6),
+q AS (SELECT tr1, tr0,
+        CASE WHEN nva - g1 - g0 > 0 AND (v1e - g1) > (v0e - g0) THEN g1 + 1 ELSE g1 END AS va1,
+        CASE WHEN nva - g1 - g0 > 0 AND NOT ((v1e - g1) > (v0e - g0)) THEN g0 + 1 ELSE g0 END AS va0 FROM s7),
+splits AS (SELECT r.customer_key, r.label,
+             CASE WHEN r.rk <= CASE WHEN r.label = 1 THEN q.tr1 ELSE q.tr0 END THEN 'train'
+                  WHEN r.rk <= CASE WHEN r.label = 1 THEN q.tr1 + q.va1 ELSE q.tr0 + q.va0 END THEN 'val'
+                  ELSE 'test' END AS split
+           FROM ranked r, q)"""
+
+STRATIFIED_SPLIT_SQL = "WITH " + _SPLIT_CTE + "\nSELECT customer_key, label, split FROM splits"
+
+SPLIT_REPORT_SQL = "WITH " + _SPLIT_CTE + """,
+g AS (SELECT split, count(*) AS size, sum(label)::BIGINT AS churners FROM splits GROUP BY split),
+r AS (SELECT split, size, 100.0 * size / sum(size) OVER () AS percent, churners, size - churners AS non_churners,
+             100.0 * churners / size AS churn_rate_pct FROM g)
+SELECT *, var_pop(churn_rate_pct) OVER () AS rate_variance,
+       CASE WHEN var_pop(churn_rate_pct) OVER () < 0.5 THEN 'Good' ELSE 'Check stratification' END AS verdict
+FROM r"""
+
+CLASS_WEIGHTS_SQL = "WITH " + _SPLIT_CTE + """,
+c AS (SELECT label, count(*) AS count FROM splits WHERE split = 'train' GROUP BY label)
+SELECT label, count, sum(count) OVER () / (2.0 * count) AS balanced_weight,
+       CASE WHEN sum(count) FILTER (WHERE label = 1) OVER () > 0
+            THEN (sum(count) FILTER (WHERE label = 0) OVER ())::DOUBLE / sum(count) FILTER (WHERE label = 1) OVER ()
+       END AS pos_weight
+FROM c"""

@@ -24,7 +24,8 @@ JOBS = [
     (segments, n) for n in ["risk_segments", "segment_profiles", "segment_category_mix", "segment_summary",
                             "top_risk_customers", "segment_roi", "budget_allocation", "explore_customers",
                             "explorer_kpis"]
-] + [(runs, n) for n in ["best_run", "tuning_report", "run_logging"]] + [(modeling, "label_encode")]
+] + [(runs, n) for n in ["best_run", "tuning_report", "run_logging"]] + [
+    (modeling, n) for n in ["label_encode", "stratified_split", "split_report", "class_weights"]]
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
