@@ -154,3 +154,29 @@ SELECT label, count, sum(count) OVER () / (2.0 * count) AS balanced_weight,
             THEN (sum(count) FILTER (WHERE label = 0) OVER ())::DOUBLE / sum(count) FILTER (WHERE label = 1) OVER ()
        END AS pos_weight
 FROM c"""
+
+RANDOM_UNDERSAMPLE_SQL = "WITH " + _SPLIT_CTE + """,
+tr AS (SELECT s.customer_key, s.label, l.h FROM splits s JOIN lab l USING (customer_key) WHERE s.split = 'train'),
+c AS (SELECT label, count(*) AS cnt FROM tr GROUP BY label),
+m AS (SELECT label AS min_label, cnt AS n_min FROM c ORDER BY cnt, label LIMIT 1),
+rk AS (SELECT tr.*, row_number() OVER (PARTITION BY label ORDER BY h, customer_key) AS r FROM tr)
+SELECT customer_key, label FROM rk, m WHERE label = min_label OR r <= n_min"""
+
+
+def _standardize_sql() -> str:
+    from churnlab.plans.subscribers import CLEAN_SUBSCRIBERS_SQL, ENGINEER_FEATURES_SQL
+    clean_current = (CLEAN_SUBSCRIBERS_SQL.replace("SELECT customerID,", "SELECT customer_key, customerID,")
+                     .replace("FROM subscribers", "FROM current_subscribers"))
+    feats = (ENGINEER_FEATURES_SQL.replace(CLEAN_SUBSCRIBERS_SQL, clean_current)
+             .replace("SELECT customerID, extracted_at,\n  CASE WHEN tenure",
+                      "SELECT customer_key, SeniorCitizen, tenure, MonthlyCharges, TotalCharges,\n  CASE WHEN tenure"))
+    parts = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", avg({c}::DOUBLE) AS mean, stddev_pop({c}::DOUBLE) AS sd, count({c}) AS n_train "
+        f"FROM tr" for c in prepare.NUMERIC)
+    return ("WITH " + _SPLIT_CTE + ",\nfeat AS (" + feats + "),\n"
+            "tr AS (SELECT feat.* FROM feat JOIN splits USING (customer_key) WHERE splits.split = 'train'),\n"
+            "st AS (" + parts + ")\n"
+            "SELECT \"column\", mean, CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS std, n_train FROM st")
+
+
+STANDARDIZE_SQL = _standardize_sql()

@@ -25,7 +25,8 @@ JOBS = [
                             "top_risk_customers", "segment_roi", "budget_allocation", "explore_customers",
                             "explorer_kpis"]
 ] + [(runs, n) for n in ["best_run", "tuning_report", "run_logging"]] + [
-    (modeling, n) for n in ["label_encode", "stratified_split", "split_report", "class_weights"]]
+    (modeling, n) for n in ["label_encode", "stratified_split", "split_report", "class_weights",
+                            "random_undersample", "standardize"]]
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
