@@ -180,3 +180,43 @@ def _standardize_sql() -> str:
 
 
 STANDARDIZE_SQL = _standardize_sql()
+
+
+def _featured_current_sql(columns) -> str:
+    from churnlab.plans.subscribers import CLEAN_SUBSCRIBERS_SQL, ENGINEER_FEATURES_SQL
+    clean_current = (CLEAN_SUBSCRIBERS_SQL.replace("SELECT customerID,", "SELECT customer_key, customerID,")
+                     .replace("FROM subscribers", "FROM current_subscribers"))
+    return (ENGINEER_FEATURES_SQL.replace(CLEAN_SUBSCRIBERS_SQL, clean_current)
+            .replace("SELECT customerID, extracted_at,\n  CASE WHEN tenure",
+                     "SELECT customer_key, " + ", ".join(columns) + ",\n  CASE WHEN tenure"))
+
+
+SPLIT_ROUNDTRIP_SQL = ("WITH " + _SPLIT_CTE + ",\nfeat AS (" + _featured_current_sql(["tenure", "MonthlyCharges",
+                                                                                       "TotalCharges"]) + ")\n"
+                       "SELECT customer_key, split, label, tenure, MonthlyCharges, TotalCharges "
+                       "FROM feat JOIN splits USING (customer_key)")
+
+
+def _assemble_sql() -> str:
+    raw = [c for c in prepare.FEATURE_ORDER if c not in prepare.ENGINEERED_FEATURES]
+    order = {c: i for i, c in enumerate(prepare.FEATURE_ORDER)}
+    cats = "\nUNION ALL ".join(
+        f"SELECT customer_key, '{c}' AS col, {order[c]} AS ord, coalesce({c}::VARCHAR, 'nan') AS v FROM feat"
+        for c in prepare.CATEGORICAL)
+    nums = "\nUNION ALL ".join(
+        f"SELECT customer_key, '{c}' AS col, {order[c]} AS ord, {c}::DOUBLE AS x FROM feat" for c in prepare.NUMERIC)
+    return ("WITH " + _SPLIT_CTE + ",\nfeat AS (" + _featured_current_sql(raw) + "),\n"
+            "cat AS (" + cats + "),\n"
+            "codes AS (SELECT col, v, row_number() OVER (PARTITION BY col ORDER BY v) - 1 AS code\n"
+            "          FROM (SELECT DISTINCT col, v FROM cat)),\n"
+            "num AS (" + nums + "),\n"
+            "tr AS (SELECT num.* FROM num JOIN splits USING (customer_key) WHERE splits.split = 'train'),\n"
+            "stats AS (SELECT col, avg(x) AS mean, CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS sd\n"
+            "          FROM tr GROUP BY col),\n"
+            "long AS (SELECT customer_key, ord, code::DOUBLE AS val FROM cat JOIN codes USING (col, v)\n"
+            "         UNION ALL SELECT customer_key, ord, (x - mean) / sd FROM num JOIN stats USING (col))\n"
+            "SELECT s.customer_key, s.split, s.label::DOUBLE AS label, list(val ORDER BY ord) AS features\n"
+            "FROM long JOIN splits s USING (customer_key) GROUP BY s.customer_key, s.split, s.label")
+
+
+ASSEMBLE_FEATURES_SQL = _assemble_sql()

@@ -26,7 +26,7 @@ JOBS = [
                             "explorer_kpis"]
 ] + [(runs, n) for n in ["best_run", "tuning_report", "run_logging"]] + [
     (modeling, n) for n in ["label_encode", "stratified_split", "split_report", "class_weights",
-                            "random_undersample", "standardize"]]
+                            "random_undersample", "standardize", "split_roundtrip", "assemble_features"]]
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
