@@ -52,3 +52,22 @@ def test_approx_profiles_keep_exact_counts(spark, sf001):
     approx = {(r.run_id, r.segment): r for r in segments.approx_segment_profiles(spark, sf001).collect()}
     assert exact.keys() == approx.keys()
     assert all(exact[k]["count"] == approx[k]["count"] for k in exact)
+
+
+def test_approx_medians_rank_within_one_percent(spark, sf001):
+    from pyspark.sql import functions as F
+    from churnlab.functions.bands import load_bands
+    from churnlab.operators.scored import scored_rows
+    from churnlab.plans.segments import assign_segments
+    approx = segments.approx_segment_profiles(spark, sf001)
+    seg = assign_segments(scored_rows(spark, sf001, ["tenure", "MonthlyCharges", "TotalCharges"]),
+                          load_bands(spark, sf001))
+    for col, med in [("tenure", "median_tenure"), ("MonthlyCharges", "median_monthly"), ("TotalCharges", "median_total")]:
+        joined = seg.filter(F.col(col).isNotNull()).join(approx.select("run_id", "segment", med), ["run_id", "segment"])
+        ranks = joined.groupBy("run_id", "segment").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col(col) < F.col(med)).alias("below"),
+            F.count_if(F.col(col) <= F.col(med)).alias("at_or_below"))
+        # Some rank of the chosen value lies within 1% of n from the middle rank.
+        bad = ranks.filter((F.col("at_or_below") < F.col("n") / 2 - F.col("n") * 0.01 - 1)
+                           | (F.col("below") > F.col("n") / 2 + F.col("n") * 0.01 + 1))
+        assert bad.count() == 0, col
