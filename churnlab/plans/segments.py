@@ -281,11 +281,16 @@ def busiest_run(spark: SparkSession, base_dir: str) -> str:
 
 def explorer_rows(spark: SparkSession, base_dir: str, run_id: str | None = None,
                   segments=DEFAULT_EXPLORER_SEGMENTS, contracts=DEFAULT_EXPLORER_CONTRACTS,
-                  tenure_range=(0, 72), band_set: str = "default") -> DataFrame:
-    """A run's latest score per customer, filtered by segment, contract and tenure range."""
+                  tenure_range=(0, 72), band_set: str = "default", customer_id: str | None = None) -> DataFrame:
+    """A run's latest score per customer, filtered by segment, contract and tenure range.
+
+    ``customer_id`` (trimmed and upper-cased like every key) narrows the set to one customer.
+    """
     run_id = run_id or busiest_run(spark, base_dir)
     bands = load_bands(spark, base_dir, band_set)
     scored = scored_rows(spark, base_dir, ["Contract", "tenure", "MonthlyCharges"]).filter(F.col("run_id") == run_id)
+    if customer_id is not None:
+        scored = scored.filter(F.col("customer_key") == customer_id.strip().upper())
     latest = latest_score_per_run_customer(scored, ["Contract", "tenure", "MonthlyCharges"])
     seg = latest.withColumn("segment", band_of(F.col("p"), bands)["segment"])
     lo, hi = tenure_range

@@ -71,3 +71,9 @@ def test_approx_medians_rank_within_one_percent(spark, sf001):
         bad = ranks.filter((F.col("at_or_below") < F.col("n") / 2 - F.col("n") * 0.01 - 1)
                            | (F.col("below") > F.col("n") / 2 + F.col("n") * 0.01 + 1))
         assert bad.count() == 0, col
+
+
+def test_explorer_lookup_by_customer(spark, sf001):
+    top = segments.explore_customers(spark, sf001).first()
+    one = segments.explore_customers(spark, sf001, customer_id=" " + top.customer_key.lower() + " ").collect()
+    assert [(r.customer_key, r.p) for r in one] == [(top.customer_key, top.p)]
