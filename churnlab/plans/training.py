@@ -126,3 +126,22 @@ def tune_model(spark: SparkSession, base_dir: str, model_type: str = "random_for
     from churnlab.models.tuning import tune
     table, _ = tune(workspace(spark, base_dir), model_type, n_trials)
     return table
+
+
+def batch_score(spark: SparkSession, base_dir: str, model_name: str = "logistic_regression") -> DataFrame:
+    """Churn probability and class (p > 0.5) for every current subscriber from raw extract rows.
+
+    Runs the saved scoring pipeline (cleaning, features, codes, scaling and
+    classifier) over the latest extract of each customer in one distributed
+    transform.
+    """
+    from churnlab.operators.current import current_rows
+    from churnlab.sources.tables import read_subscribers
+    ws = workspace(spark, base_dir)
+    path = ws.path("pipelines", f"scoring-{model_name}")
+    from churnlab.sources.fs import exists
+    if not exists(spark, f"{path}/metadata/_SUCCESS"):
+        T.scoring_pipeline(ws, T.stored_model(ws, model_name)).write().overwrite().save(path)
+    pipeline = PipelineModel.load(path)
+    current = current_rows(read_subscribers(spark, base_dir), RAW_COLUMNS + ["extracted_at"])
+    return T.score(pipeline, current, keep=("customer_key",))

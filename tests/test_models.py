@@ -212,3 +212,13 @@ def test_model_what_if_recomputes_features_and_keeps_unchanged_rows(spark, ws, s
     assert same.count() > 0 and same.filter(F.col("delta_pp") != 0).count() == 0
     best = best_model_intervention(out)
     assert best.count() == current.count()
+
+
+def test_batch_score_covers_every_current_subscriber(spark, sf001):
+    from churnlab.plans.training import batch_score
+    from churnlab.plans.subscribers import current_subscribers_frame
+    out = batch_score(spark, sf001).persist()
+    n_keys = current_subscribers_frame(spark, sf001, ["extracted_at"]).count()
+    assert out.count() == out.select("customer_key").distinct().count() == n_keys
+    assert out.filter((F.col("p") < 0) | (F.col("p") > 1) | F.col("p").isNull()).count() == 0
+    assert out.filter(F.col("predicted") != (F.col("p") > 0.5).cast("int")).count() == 0
