@@ -7,6 +7,9 @@ their sets as a prefix tree: sets that begin alike share a path, a search
 carries the overlap found so far down that path, and leaves a branch once what
 is left can't reach the threshold.
 
+Only documents that may reach the threshold are fetched: a bit sketch of each set
+bounds what it can share with the others of its group.
+
 Documents meet twice. First each joins the largest group among its leading
 n-grams, which links nearly all copies. Then every group that still holds
 several components is searched whole, so no link is lost. Groups larger than a
@@ -31,7 +34,9 @@ from churnlab.session import ship_package
 # Documents that one task compares at a time.
 BLOCK = 1_000
 # N-grams that count as common, at most; their order goes to every task.
-COMMON_NGRAMS = 1 << 18
+COMMON_NGRAMS = 1 << 20
+# Slots of the filter that keeps unwanted texts from being moved; its size is the most that is sent to every task.
+FETCH_SLOTS = 1 << 20
 # N-grams gathered before a task reports those that several of its texts hold.
 GATHERED = 4_000_000
 
@@ -45,6 +50,39 @@ def set_identity(ngrams: np.ndarray) -> int:
     return int(mix(mix(ngrams).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
 
 
+def sketch_set(ngrams: np.ndarray) -> bytes:
+    """Bit map of a set, at least two bits per n-gram, by the last bits of each hash."""
+    marks = np.zeros(1 << max(6, (2 * len(ngrams) - 1).bit_length()), dtype=np.uint8)
+    marks[ngrams & np.uint64(len(marks) - 1)] = 1
+    return np.packbits(marks).tobytes()
+
+
+def may_link(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
+    """Group sets that may link, going by their sketches; a set without a possible partner is alone.
+
+    Partners have different labels, and one of them is a probe. A bit that only one of two sketches has stands
+    for an n-gram that the other set lacks. Partners differ in size by less than half, so their sketches are
+    equally long, or one is twice as long. Returns a group number for each set.
+    """
+    groups = np.arange(len(sizes))
+    lengths = np.array([len(s) for s in sketches])
+    for length in np.unique(lengths):
+        at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(sketches[i], dtype=np.uint64).reshape(-1, length // 8)) for i in at])
+        size, label, probe = sizes[at], labels[at], probes[at]
+        for i in range(len(at) - 1):
+            lacks = np.bitwise_count(bits[i] & ~bits[i + 1:]).sum(axis=1, dtype=np.int64)
+            extra = np.bitwise_count(bits[i + 1:] & ~bits[i]).sum(axis=1, dtype=np.int64)
+            most = np.minimum(size[i] - lacks, size[i + 1:] - extra)
+            fits = ((most * (100 + percent) >= percent * (size[i + 1:] + size[i])) & (label[i + 1:] != label[i])
+                    & (probe[i + 1:] | probe[i]))
+            joined = np.unique(groups[at[i + 1:][fits]])
+            joined = joined[joined != groups[at[i]]]
+            if len(joined):
+                groups[np.isin(groups, joined)] = groups[at[i]]
+    return groups
+
+
 def link_sets(sets: list[np.ndarray], labels: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
     """Component labels after linking similar sets; smaller labels replace larger ones.
 
@@ -108,15 +146,17 @@ def _describe(width: int):
             ngrams, n = np.unique(np.concatenate(gathered or [np.zeros(0, np.uint64)]), return_counts=True)
             gathered.clear()
             seen.clear()
-            often = n > 2
+            often = n > 1
             nothing = pa.nulls(int(often.sum()), pa.int64())
-            return pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.array(ngrams[often].view(np.int64)), pa.array(n[often])], names=names)
+            return pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.nulls(len(nothing), pa.binary()),
+                                               pa.array(ngrams[often].view(np.int64)), pa.array(n[often])], names=names)
 
-        names = ["doc_id", "size", "set_id", "ngram", "held"]
+        names = ["doc_id", "size", "set_id", "sketch", "ngram", "held"]
         for batch in batches:
-            sizes, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            sizes, ids, sketches = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), []
             for row, ngrams in word_shingles(batch.column("text"), width):
                 sizes[row], ids[row] = len(ngrams), set_identity(ngrams)
+                sketches.append(sketch_set(ngrams))
                 if ids[row] not in seen:
                     seen.add(int(ids[row]))
                     gathered.append(ngrams)
@@ -125,7 +165,8 @@ def _describe(width: int):
                     yield common()
                     n_gathered = 0
             nothing = pa.nulls(len(batch), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(ids), nothing, nothing], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(ids), pa.array(sketches, pa.binary()), nothing, nothing],
+                                             names=names)
         yield common()
     return run
 
@@ -156,15 +197,8 @@ def _leading(width: int, percent: int, order):
     return run
 
 
-def _link_groups(width: int, percent: int):
-    """Link the texts of each ``task``; rows of a task follow each other."""
-    def link(rows: pa.Table) -> pa.RecordBatch:
-        labels, probes = rows["label"].to_numpy(), rows["probe"].to_numpy()
-        sets = [s for _, s in word_shingles(rows["text"].combine_chunks(), width)]
-        linked = link_sets(sets, labels, probes, percent)
-        changed = linked != labels
-        return pa.RecordBatch.from_arrays([pa.array(labels[changed]), pa.array(linked[changed])], names=["a", "b"])
-
+def _by_task(work):
+    """Apply ``work`` to the rows of each ``task``, which follow each other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
@@ -172,19 +206,41 @@ def _link_groups(width: int, percent: int):
             cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
             for a, b in zip(cuts, cuts[1:]):
                 if waiting and waiting[0].column("task")[0].as_py() != tasks[a]:
-                    yield link(pa.Table.from_batches(waiting))
+                    yield from work(pa.Table.from_batches(waiting)).to_batches()
                     waiting = []
                 waiting.append(batch.slice(a, b - a))
         if waiting:
-            yield link(pa.Table.from_batches(waiting))
+            yield from work(pa.Table.from_batches(waiting)).to_batches()
     return run
 
 
-def _linked(docs: DataFrame, tasks: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges between labels of similar texts; ``tasks`` has ``task``, ``first_id``, ``label`` and ``probe``."""
-    rows = (docs.join(tasks, docs["doc_id"] == tasks["first_id"]).select("task", "label", "probe", "text")
+def _linked(docs: DataFrame, tasks: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges between labels of similar texts; ``tasks`` has ``task``, ``set_id``, ``label`` and ``probe``."""
+    def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return rows["label"].to_numpy(), rows["probe"].to_numpy()
+
+    def choose(rows: pa.Table) -> pa.Table:
+        # A group is named by its sets, so equal groups that many n-grams bring about become one.
+        groups = may_link(rows["size"].to_numpy(), rows["sketch"].to_pylist(), *arrays(rows), percent)
+        _, groups, counts = np.unique(groups, return_inverse=True, return_counts=True)
+        names = np.zeros(len(counts), dtype=np.uint64)
+        np.add.at(names, groups, mix(rows["first_id"].to_numpy().view(np.uint64) * np.uint64(2) + rows["probe"].to_numpy()))
+        rows = rows.set_column(rows.column_names.index("task"), "task", pa.array(names[groups].view(np.int64)))
+        return rows.select(["task", "first_id", "label", "probe"]).filter(pa.array(counts[groups] > 1))
+
+    def link(rows: pa.Table) -> pa.Table:
+        labels, probes = arrays(rows)
+        linked = link_sets([s for _, s in word_shingles(rows["text"].combine_chunks(), width)], labels, probes, percent)
+        changed = linked != labels
+        return pa.table({"a": labels[changed], "b": linked[changed]})
+
+    gathered = tasks.join(sets, "set_id").drop("set_id").repartition("task").sortWithinPartitions("task")
+    chosen = saved(gathered.mapInArrow(_by_task(choose), "task long, first_id long, label long, probe boolean").distinct(), "jaccard-chosen")
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FETCH_SLOTS)).alias("slot")
+    wanted = docs.select("*", slot("doc_id")).join(F.broadcast(chosen.select(slot("first_id")).distinct()), "slot", "left_semi")
+    rows = (wanted.join(chosen, F.col("doc_id") == F.col("first_id")).select("task", "label", "probe", "text")
             .repartition("task").sortWithinPartitions("task"))
-    return saved(rows.mapInArrow(_link_groups(width, percent), "a long, b long"), "jaccard-links")
+    return saved(rows.mapInArrow(_by_task(link), "a long, b long"), "jaccard-links")
 
 
 def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -202,9 +258,10 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    described = saved(docs.mapInArrow(_describe(width), "doc_id long, size long, set_id long, ngram long, held long"), "jaccard-sets")
+    described = saved(docs.mapInArrow(_describe(width), "doc_id long, size long, set_id long, sketch binary, ngram long, held long"), "jaccard-sets")
     members = described.filter("size is not null").select("doc_id", "size", "set_id")
-    sets = saved(members.filter("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).dropna(), "jaccard-distinct")
+    sets = saved(described.filter("size > 0 and doc_id is not null").groupBy("set_id")
+                 .agg(F.min(F.struct(F.col("doc_id").alias("first_id"), "size", "sketch")).alias("s")).select("set_id", "s.*"), "jaccard-distinct")
 
     common = saved(described.filter("ngram is not null").groupBy("ngram").agg(F.sum("held").alias("held")), "jaccard-common")
     total = common.agg(F.sum("held")).first()[0] or 0
@@ -223,13 +280,13 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     home = home.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
     home = saved(home.withColumn("task", F.xxhash64("ngram", "block")), "jaccard-home")
     ends = (home.filter("blocks > 1").select("task", F.explode(F.array("low", "high")).alias("set_id")).distinct())
-    first = home.select("task", "set_id").union(ends).distinct().join(sets, "set_id")
-    first_links = _linked(docs, first.select("task", "first_id", F.col("first_id").alias("label"), F.lit(True).alias("probe")), width, percent)
+    first = home.select("task", "set_id").union(ends).distinct().join(sets.select("set_id", F.col("first_id").alias("label")), "set_id")
+    first_links = _linked(docs, first.withColumn("probe", F.lit(True)), sets, width, percent)
     components = connected_components(first_links)
 
     # Groups whose sets are neither in one component nor were all compared in one task.
     labelled = sets.join(components, F.col("first_id") == F.col("node"), "left").select(
-        "set_id", "first_id", F.coalesce("component", "first_id").alias("label")).join(home.select("set_id", "task"), "set_id")
+        "set_id", F.coalesce("component", "first_id").alias("label")).join(home.select("set_id", "task"), "set_id")
     known = saved(shared.select("ngram", "set_id").join(saved(labelled, "jaccard-labelled"), "set_id").distinct(), "jaccard-known")
     by_label = known.groupBy("ngram", "label").agg(F.count("*").alias("n"), F.min("task").alias("low"), F.max("task").alias("high"),
                                                    F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("identity"))
@@ -246,9 +303,9 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     searched = left.select("*", F.explode(F.expr("sequence(0L, rows - 1)")).alias("r")).withColumn("b", block).withColumn("probe", F.lit(False))
     searching = (left.filter("label != crowd").select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("b"))
                  .withColumn("r", row).withColumn("probe", F.lit(True)))
-    second = (searched.unionByName(searching).groupBy(F.xxhash64("ngram", "r", "b").alias("task"), "first_id", "label")
+    second = (searched.unionByName(searching).groupBy(F.xxhash64("ngram", "r", "b").alias("task"), "set_id", "label")
               .agg(F.max("probe").alias("probe")))
-    second_links = _linked(docs, second, width, percent)
+    second_links = _linked(docs, second, sets, width, percent)
 
     final = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second_links))
     named = saved(sets.join(final, F.col("first_id") == F.col("node"), "left")

@@ -49,6 +49,20 @@ def test_join_equals_all_pairs(spark, monkeypatch, width, percent, block):
     assert got == brute_force(rows, width, percent)
 
 
+def test_sketches_never_exclude_a_link():
+    rng = np.random.default_rng(6)
+    sets = []
+    for n in rng.integers(1, 300, 60):
+        base = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        sets += [np.unique(base), np.unique(np.append(base[n // 12:], rng.integers(0, 1 << 63, n // 15).astype(np.uint64)))]
+    near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    groups = jaccard_join.may_link(np.array([len(s) for s in sets]), [jaccard_join.sketch_set(s) for s in sets],
+                                   np.arange(len(sets)), np.ones(len(sets), bool), 80)
+    linked = [(i, j) for i in range(len(sets)) for j in range(i) if near(sets[i], sets[j])]
+    assert len(linked) > 25 and all(groups[i] == groups[j] for i, j in linked)
+    assert len(np.unique(groups)) > 40
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(3, "a b c"), (3, "a b c"), (None, "a b c"), (None, "d"), (5, "A b c")], "doc_id long, text string")
     got = sorted(map(tuple, jaccard_join.join_similar(docs).collect()), key=repr)
