@@ -76,6 +76,12 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
                     "text_sha256"))
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that :func:`find_exact_duplicates` doesn't keep. Rows without an id stay."""
+    dropped = find_exact_duplicates(docs).filter("not kept").select("doc_id")
+    return docs.join(saved(dropped, "dedup-dropped"), "doc_id", "left_anti").select(docs.columns)
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact duplicates among all documents."""
     return find_exact_duplicates(documents(spark, base_dir))

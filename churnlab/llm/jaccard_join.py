@@ -314,6 +314,12 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def keep_one_of_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest id of each component of :func:`join_similar`. Rows without an id stay."""
+    dropped = join_similar(docs, width, percent).filter("component_id != doc_id").select("doc_id")
+    return docs.join(saved(dropped, "jaccard-dropped"), "doc_id", "left_anti").select(docs.columns)
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicates among all documents: four-word n-grams, similarity of at least 0.85."""
     return join_similar(documents(spark, base_dir), width=4, percent=85)

@@ -112,7 +112,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     words. Sources in code-point order, null last, weigh ``weights``, repeating;
     the sources of a corpus are few, and their totals come to the driver.
     Returns for every row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
-    and ``taken``: the document's size times its uses, at most ``max_repeats``. A
+    ``taken`` and ``uses``: how often it is used, at most ``max_repeats``, and size times that. A
     null or wordless text has size 0 and gives nothing. Equal seeds give equal
     mixes. An empty table gives an empty result.
     """
@@ -143,7 +143,15 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     on = F.col("source").eqNullSafe(F.col("b_source")) & (F.col("size") == F.col("b_size")) & (F.col("part") == F.col("b_part"))
     uses = F.col("passes") + (F.col("before") + F.col("rank") <= F.col("more")).cast("long")
     return (ready.withColumn("rank", rank).join(before, on)
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * uses).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * uses).alias("taken"),
+                    F.when(F.col("size") > 0, uses).otherwise(0).alias("uses")))
+
+
+def draw_mix(docs: DataFrame, **settings) -> DataFrame:
+    """Rows of ``docs`` as often as :func:`mix_documents` uses them. Rows without an id or words are left out."""
+    uses = mix_documents(docs, **settings).filter("uses > 0").groupBy("doc_id").agg(F.max("uses").alias("uses"))
+    return (docs.join(saved(uses.withColumnsRenamed({"doc_id": "mix_id", "uses": "mix_uses"}), "mix-uses"), F.col("doc_id") == F.col("mix_id"))
+            .withColumn("mix_use", F.explode(F.sequence(F.lit(1).cast("long"), "mix_uses"))).select(docs.columns))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,13 +55,18 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+# Bytes that words are made of: all but space and 0x09 to 0x0D.
+NOT_SPACE = ~np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and for each text the number of its first word (plus the total).
 
-    Words are runs of bytes other than space and 0x09 to 0x0D, within one text.
+    Words are runs, within one text, of bytes that ``word_bytes`` marks.
     """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    inside[1:-1] = word_bytes[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
