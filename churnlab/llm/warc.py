@@ -25,6 +25,8 @@ from churnlab.sources.tables import read_table
 
 # Payloads below this many bytes are always stored, as a reference would save nothing.
 SMALLEST_SHARED = 100
+# Archive bytes that one task reads, about.
+TASK_BYTES = 64 * 1024 * 1024
 # Ranges of one file that lie no further apart are read together, up to the second limit.
 MERGE_GAP, LARGEST_READ = 64 * 1024, 8 * 1024 * 1024
 
@@ -159,7 +161,9 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataF
                             found = [r | {"payload": None} for r in found]
                         yield pa.RecordBatch.from_pylist(found, schema=schema)
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small beside the archives, so the number of tasks follows the bytes it points to.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, RECORD_SCHEMA)
 
 
