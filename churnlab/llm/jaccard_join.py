@@ -173,11 +173,20 @@ def _describe(width: int):
 
 def _leading(width: int, percent: int, order):
     """The n-grams of each text, rare ones first, that a similar text must share one of."""
+    # Similar sets differ in size by less than one step, so their steps are equal or next to each other.
+    step = np.log(100 / percent) * 1.001
+
+    def rows(leading: list[np.ndarray], sets: list[tuple[int, int]]) -> pa.RecordBatch:
+        lengths = [len(x) for x in leading]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(leading).view(np.int64)), pa.array(np.repeat([i for i, _ in sets], lengths)),
+             pa.array(np.repeat([int(np.log(n) / step) for _, n in sets], lengths))], names=["ngram", "set_id", "step"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, held = order.value
         seen: set[int] = set()
         for batch in batches:
-            ids, leading = [], []
+            sets, leading = [], []
             for _, ngrams in word_shingles(batch.column("text"), width):
                 identity = set_identity(ngrams)
                 if not len(ngrams) or identity in seen:
@@ -188,12 +197,12 @@ def _leading(width: int, percent: int, order):
                     at = np.minimum(np.searchsorted(common, ngrams), len(common) - 1)
                     ngrams = ngrams[np.argsort(np.where(common[at] == ngrams, held[at], 0), kind="stable")]
                 leading.append(ngrams[: len(ngrams) - least_overlap(len(ngrams), percent) + 1])
-                ids.append(np.full(len(leading[-1]), identity))
-                if len(ids) >= 2_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leading).view(np.int64)), pa.array(np.concatenate(ids))], names=["ngram", "set_id"])
-                    ids, leading = [], []
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leading).view(np.int64)), pa.array(np.concatenate(ids))], names=["ngram", "set_id"])
+                sets.append((identity, len(ngrams)))
+                if len(sets) >= 2_000:
+                    yield rows(leading, sets)
+                    sets, leading = [], []
+            if sets:
+                yield rows(leading, sets)
     return run
 
 
@@ -214,6 +223,13 @@ def _by_task(work):
     return run
 
 
+def _meeting(postings: DataFrame) -> DataFrame:
+    """Rows of ``postings`` whose n-gram several sets have, with the number of rows and two of its sets."""
+    groups = saved(postings.groupBy("ngram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+                   .filter("low < high"), "jaccard-groups")
+    return saved(postings.join(groups, "ngram"), "jaccard-shared")
+
+
 def _linked(docs: DataFrame, tasks: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges between labels of similar texts; ``tasks`` has ``task``, ``set_id``, ``label`` and ``probe``."""
     def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -270,10 +286,10 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     by_ngram = np.argsort(ngrams)
     order = spark.sparkContext.broadcast((ngrams[by_ngram], held[by_ngram]))
 
-    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long"), "jaccard-leading")
-    groups = saved(leading.groupBy("ngram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                   .filter("low < high"), "jaccard-groups")
-    shared = saved(leading.join(groups, "ngram"), "jaccard-shared")
+    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long, step long"), "jaccard-leading")
+    # Sets of one n-gram meet only where their sizes allow a link: in the group of their own step or of the next.
+    by_size = _meeting(leading).select(F.explode(F.array("step", F.col("step") + 1)).alias("step"), "ngram", "set_id")
+    shared = _meeting(by_size.select(F.xxhash64("ngram", "step").alias("ngram"), "set_id"))
 
     # Each set joins its largest group; the two end sets of a group are in all of its blocks and link them.
     home = shared.groupBy("set_id").agg(F.max(F.struct("n", "ngram", "low", "high")).alias("g")).select("set_id", "g.*")
