@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from fractions import Fraction
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def featured_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_sizes(n: int, fractions=(0.70, 0.15, 0.15)) -> tuple[int, int, int]:
-    tr, va, te = fractions
+    tr, va, te = (Fraction(str(f)) for f in fractions)  # exact: 0.7 * 90 in floats is below 63
     if abs(tr + va + te - 1.0) > 1e-6:
         raise ValueError(f"split fractions must sum to 1, got {fractions}")
     n_train = math.floor(tr * n)

@@ -124,6 +124,34 @@ UNION ALL SELECT 'no_target', 'Churn' WHERE 'Churn' NOT IN (SELECT name FROM pre
 UNION ALL SELECT 'no_id', 'customerID' WHERE 'customerID' NOT IN (SELECT name FROM present)"""
 
 
+def cleaning_comparison(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row comparing a raw subscriber table with its cleaned form.
+
+    Null and NaN are missing, texts never are. Each table is read once, by an
+    aggregate that adds up in every task.
+    """
+    def missing(df: DataFrame) -> F.Column:
+        each = [(F.col(c).isNull() | F.isnan(c)) if t in ("double", "float") else F.col(c).isNull() for c, t in df.dtypes]
+        return F.coalesce(F.sum(sum((x.cast("long") for x in each[1:]), each[0].cast("long"))), F.lit(0).cast("long"))
+
+    names = lambda found: F.array(*map(F.lit, sorted(found))).cast("array<string>")
+    types = F.create_map(*[F.lit(x) for pair in clean.dtypes for x in pair])
+    before = raw.agg(F.count(F.lit(1)).alias("raw_rows"), missing(raw).alias("missing_before"))
+    after = clean.agg(F.count(F.lit(1)).alias("clean_rows"), missing(clean).alias("missing_after"),
+                      F.count_if(F.col("Churn") == 1).alias("churners"), F.count_if(F.col("Churn") == 0).alias("stayers"))
+    return before.crossJoin(after).select(  # one row each
+        "raw_rows", F.lit(len(raw.columns)).alias("raw_cols"), "clean_rows", F.lit(len(clean.columns)).alias("clean_cols"),
+        names(set(raw.columns) - set(clean.columns)).alias("columns_removed"),
+        names(set(clean.columns) - set(raw.columns)).alias("columns_added"), "missing_before", "missing_after",
+        types.alias("types_after"), "churners", "stayers",
+        F.try_divide(F.col("churners"), F.col("clean_rows")).alias("churn_rate"))
+
+
+def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What cleaning changed in the stored subscriber table: sizes, columns, missing values, types, labels."""
+    return cleaning_comparison(read_subscribers(spark, base_dir, declared=False), clean_subscribers(spark, base_dir))
+
+
 def profile_table(df: DataFrame, target: str = "Churn") -> DataFrame:
     """Per column: type, row and column counts, NULL count; label counts and churn rate.
 

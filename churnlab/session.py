@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -78,7 +79,8 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
 
 def input_tag(path: str) -> str:
     """Short stable tag of an input path, so state of different inputs never mixes."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    whole = path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]
 
 
 def _safe(part: str) -> str:

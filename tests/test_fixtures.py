@@ -12,23 +12,24 @@ from churnlab.operators import ranking
 from churnlab.operators.cleaning import add_features, clean_subscribers, median_monthly_charge
 from churnlab.plans.business import _impact, campaign_outcomes, campaign_roi_table, threshold_table
 from churnlab.plans.segments import allocate_budget
+from churnlab.plans.subscribers import cleaning_comparison
 from churnlab.sources.tables import SUBSCRIBER_SCHEMA
 
 TS = dt.datetime(2026, 1, 1)
 
 # Five raw subscriber rows, made up for the test.
 RAW = [
-    ("001", "Male", 0, "Yes", "No", 1, "Yes", "No", "DSL", "No", "No", "No", "No", "No", "No", "Month-to-month",
-     "Yes", "Electronic check", 29.85, "29.85", "No", TS),
-    ("002", "Female", 1, "No", "No", 34, "Yes", "Yes", "Fiber optic", "Yes", "Yes", "Yes", "Yes", "Yes", "Yes",
-     "Two year", "No", "Credit card (automatic)", 56.95, "1889.50", "No", TS),
-    ("003", "Male", 0, "Yes", "Yes", 2, "No", "No phone service", "No", "No internet service",
-     "No internet service", "No internet service", "No internet service", "No internet service",
-     "No internet service", "Month-to-month", "Yes", "Electronic check", 20.00, " ", "Yes", TS),
-    ("004", "Female", 0, "No", "No", 45, "Yes", "Yes", "Fiber optic", "No", "No", "Yes", "No", "Yes", "Yes",
-     "One year", "Yes", "Bank transfer (automatic)", 85.50, "3860.00", "No", TS),
-    ("005", "Male", 1, "Yes", "Yes", 72, "Yes", "Yes", "DSL", "Yes", "Yes", "Yes", "Yes", "Yes", "Yes", "Two year",
-     "No", "Credit card (automatic)", 45.25, "3242.85", "No", TS),
+    ("A1", "Female", 0, "No", "No", 7, "Yes", "Yes", "DSL", "Yes", "No", "No", "No", "Yes", "No", "Month-to-month",
+     "No", "Mailed check", 48.40, "331.60", "Yes", TS),
+    ("A2", "Male", 1, "No", "No", 26, "Yes", "No", "Fiber optic", "No", "Yes", "No", "Yes", "No", "No", "One year",
+     "Yes", "Bank transfer (automatic)", 91.25, "2372.50", "No", TS),
+    ("A3", "Female", 0, "No", "Yes", 3, "Yes", "No", "No", "No internet service", "No internet service",
+     "No internet service", "No internet service", "No internet service", "No internet service", "Two year", "No",
+     "Mailed check", 19.60, "", "No", TS),
+    ("A4", "Male", 1, "Yes", "No", 60, "No", "No phone service", "DSL", "No", "Yes", "No", "No", "No", "No",
+     "Two year", "Yes", "Credit card (automatic)", 35.10, "2106.00", "No", TS),
+    ("A5", "Female", 0, "Yes", "Yes", 13, "Yes", "Yes", "Fiber optic", "No", "No", "No", "No", "Yes", "Yes",
+     "Month-to-month", "Yes", "Electronic check", 99.90, "1303.70", "Yes", TS),
 ]
 
 
@@ -39,27 +40,29 @@ def raw(spark):
 
 def test_cleaning_fills_blank_total_and_encodes_label(raw):
     rows = clean_subscribers(raw).orderBy("customerID").collect()
-    assert [r.TotalCharges for r in rows] == [29.85, 1889.5, 20.0, 3860.0, 3242.85]
-    assert [r.Churn for r in rows] == [0, 0, 1, 0, 0]
+    assert [r.TotalCharges for r in rows] == [331.6, 2372.5, 19.6, 2106.0, 1303.7]
+    assert [r.Churn for r in rows] == [1, 0, 0, 0, 1]
     assert len(rows) == 5
 
 
 def test_features_match_worked_values(raw):
     cleaned = clean_subscribers(raw)
-    assert median_monthly_charge(cleaned) == 45.25
-    rows = add_features(cleaned, 45.25).orderBy("customerID").collect()
-    assert [r.tenure_group for r in rows] == ["0-12", "25-48", "0-12", "25-48", "49-72"]
-    assert [r.is_new_customer for r in rows] == [1, 0, 1, 0, 0]
-    assert [round(r.monthly_to_total_ratio, 6) for r in rows] == [0.967585, 0.030124, 0.952381, 0.022145, 0.013949]
-    assert [round(r.avg_monthly_charge, 6) for r in rows] == [14.925, 53.985714, 6.666667, 83.913043, 44.422603]
-    assert [round(r.charge_consistency, 6) for r in rows] == [2.0, 1.054909, 3.0, 1.018912, 1.018626]
-    assert [r.high_monthly_charge for r in rows] == [0, 1, 0, 1, 0]
-    assert [r.service_count for r in rows] == [2, 9, 0, 6, 9]
-    assert [r.has_premium_support for r in rows] == [0, 1, 0, 0, 1]
-    assert [r.has_streaming for r in rows] == [0, 1, 0, 1, 1]
-    assert [r.contract_value for r in rows] == [0, 2, 0, 1, 2]
-    assert [r.auto_payment for r in rows] == [0, 1, 0, 1, 1]
-    assert [r.has_family for r in rows] == [1, 0, 1, 0, 1]
+    assert median_monthly_charge(cleaned) == 48.4
+    rows = add_features(cleaned, 48.4).orderBy("customerID").collect()
+    assert [r.tenure_group for r in rows] == ["0-12", "25-48", "0-12", "49-72", "13-24"]
+    assert [r.is_new_customer for r in rows] == [0, 0, 1, 0, 0]
+    charges, totals, months = [48.4, 91.25, 19.6, 35.1, 99.9], [331.6, 2372.5, 19.6, 2106.0, 1303.7], [7, 26, 3, 60, 13]
+    assert [r.monthly_to_total_ratio for r in rows] == pytest.approx([c / (t + 1) for c, t in zip(charges, totals)])
+    assert [r.avg_monthly_charge for r in rows] == pytest.approx([t / (m + 1) for t, m in zip(totals, months)])
+    assert [r.charge_consistency for r in rows] == pytest.approx(
+        [c * (m + 1) / t for c, t, m in zip(charges, totals, months)])
+    assert [r.high_monthly_charge for r in rows] == [0, 1, 0, 0, 1]
+    assert [r.service_count for r in rows] == [5, 4, 1, 2, 5]
+    assert [r.has_premium_support for r in rows] == [1, 1, 0, 0, 0]
+    assert [r.has_streaming for r in rows] == [1, 0, 0, 0, 1]
+    assert [r.contract_value for r in rows] == [0, 1, 2, 2, 0]
+    assert [r.auto_payment for r in rows] == [0, 1, 0, 1, 0]
+    assert [r.has_family for r in rows] == [0, 0, 1, 1, 1]
     assert [r.is_senior_alone for r in rows] == [0, 1, 0, 0, 0]
 
 
@@ -72,6 +75,8 @@ def test_tenure_bands_are_right_closed(spark):
 
 def test_split_sizes_and_fractions():
     assert split_sizes(7043) == (4930, 1056, 1057)
+    assert split_sizes(90) == (63, 13, 14) and split_sizes(170) == (119, 25, 26)
+    assert all(split_sizes(n)[0] == n * 7 // 10 for n in range(0, 5000, 10))
     with pytest.raises(ValueError):
         split_sizes(100, (0.7, 0.2, 0.2))
 
@@ -82,7 +87,7 @@ def test_stratified_split_of_repeated_fixture(spark, raw):
         F.concat_ws("-", "customerID", "rep").alias("customer_key"), F.col("Churn").alias("label"))
     counts = {(r.split, r.label): r["count"] for r in stratified_split(rep).groupBy("split", "label").count().collect()}
     assert counts[("train", 0)] + counts[("train", 1)] == 70
-    assert counts[("train", 1)] == 14 and counts[("val", 1)] == 3 and counts[("test", 1)] == 3
+    assert counts[("train", 1)] == 28 and counts[("val", 1)] == 6 and counts[("test", 1)] == 6
     assert counts[("val", 0)] + counts[("val", 1)] == 15
 
 
@@ -163,3 +168,11 @@ def test_scorecard_worked_example(spark):
     got = {r.scenario: r.p_new for r in what_if_frame(df).collect()}
     assert got["two_year"] == 0.412 and got["one_year"] == 0.562
     assert got["tech_support"] == 0.712 and got["security"] == 0.732 and got["credit_card"] == 0.712
+
+
+def test_cleaning_report_counts_before_and_after(raw):
+    row = cleaning_comparison(raw, clean_subscribers(raw)).first()
+    assert (row.raw_rows, row.raw_cols, row.clean_rows, row.churners, row.stayers, row.churn_rate) == (5, 22, 5, 2, 3, 0.4)
+    assert row.missing_before == 0 and row.types_after["TotalCharges"] == "double" and row.types_after["Churn"] == "int"
+    assert row.columns_removed == sorted(set(raw.columns) - set(row.types_after))
+    assert cleaning_comparison(raw.limit(0), clean_subscribers(raw.limit(0))).first().churn_rate is None
