@@ -2,7 +2,8 @@
 
 Two sets of Jaccard similarity t or more share an n-gram among the first
 (1 - t) of each, in any order common to all sets. Rare n-grams come first, so
-few documents meet. Those that do are brought together, and a task stores
+few documents meet. The smaller set of a pair needs only about half as many
+leading n-grams as the larger one. Those that meet are brought together, and a task stores
 their sets as a prefix tree: sets that begin alike share a path, a search
 carries the overlap found so far down that path, and leaves a branch once what
 is left can't reach the threshold.
@@ -46,6 +47,11 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def least_overlap_with_larger(size: int, percent: int) -> int:
+    """Shared n-grams that a set of ``size`` needs with a partner at least as large."""
+    return -(-2 * size * percent // (100 + percent))
+
+
 def set_identity(ngrams: np.ndarray) -> int:
     return int(mix(mix(ngrams).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
 
@@ -172,15 +178,20 @@ def _describe(width: int):
 
 
 def _leading(width: int, percent: int, order):
-    """The n-grams of each text, rare ones first, that a similar text must share one of."""
+    """The n-grams of each text, rare ones first, that a similar text must share one of.
+
+    ``early`` marks those that suffice for partners at least as large.
+    """
     # Similar sets differ in size by less than one step, so their steps are equal or next to each other.
     step = np.log(100 / percent) * 1.001
 
     def rows(leading: list[np.ndarray], sets: list[tuple[int, int]]) -> pa.RecordBatch:
         lengths = [len(x) for x in leading]
+        early = [np.arange(len(x)) <= n - least_overlap_with_larger(n, percent) for x, (_, n) in zip(leading, sets)]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(leading).view(np.int64)), pa.array(np.repeat([i for i, _ in sets], lengths)),
-             pa.array(np.repeat([int(np.log(n) / step) for _, n in sets], lengths))], names=["ngram", "set_id", "step"])
+             pa.array(np.repeat([int(np.log(n) / step) for _, n in sets], lengths)), pa.array(np.concatenate(early))],
+            names=["ngram", "set_id", "step", "early"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, held = order.value
@@ -223,11 +234,11 @@ def _by_task(work):
     return run
 
 
-def _meeting(postings: DataFrame) -> DataFrame:
-    """Rows of ``postings`` whose n-gram several sets have, with the number of rows and two of its sets."""
-    groups = saved(postings.groupBy("ngram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                   .filter("low < high"), "jaccard-groups")
-    return saved(postings.join(groups, "ngram"), "jaccard-shared")
+def _groups(postings: DataFrame) -> DataFrame:
+    """N-grams that several sets have, early in at least one, with the number of rows and two of the sets."""
+    return (postings.groupBy("ngram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"),
+                                          F.max("early").alias("early"))
+            .filter("low < high and early").drop("early"))
 
 
 def _linked(docs: DataFrame, tasks: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -286,10 +297,14 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     by_ngram = np.argsort(ngrams)
     order = spark.sparkContext.broadcast((ngrams[by_ngram], held[by_ngram]))
 
-    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long, step long"), "jaccard-leading")
-    # Sets of one n-gram meet only where their sizes allow a link: in the group of their own step or of the next.
-    by_size = _meeting(leading).select(F.explode(F.array("step", F.col("step") + 1)).alias("step"), "ngram", "set_id")
-    shared = _meeting(by_size.select(F.xxhash64("ngram", "step").alias("ngram"), "set_id"))
+    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long, step long, early boolean"), "jaccard-leading")
+    meeting = leading.join(saved(_groups(leading).select("ngram"), "jaccard-ngrams"), "ngram", "left_semi")
+    # Sets of one n-gram meet only where their sizes allow a link: in the group of the larger set's step, which
+    # smaller sets of the step before join by their early n-grams.
+    steps = F.when(F.col("early"), F.array("step", F.col("step") + 1)).otherwise(F.array("step"))
+    by_size = saved(meeting.select("ngram", "set_id", "early", F.explode(steps).alias("step"))
+                    .select(F.xxhash64("ngram", "step").alias("ngram"), "set_id", "early"), "jaccard-meeting")
+    shared = saved(by_size.drop("early").join(saved(_groups(by_size), "jaccard-groups"), "ngram"), "jaccard-shared")
 
     # Each set joins its largest group; the two end sets of a group are in all of its blocks and link them.
     home = shared.groupBy("set_id").agg(F.max(F.struct("n", "ngram", "low", "high")).alias("g")).select("set_id", "g.*")
