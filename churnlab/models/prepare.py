@@ -141,13 +141,17 @@ def fit_spec(featured_split: DataFrame, median_monthly: float | None) -> MatrixS
 
 
 def feature_array(spec: MatrixSpec) -> F.Column:
-    """The model input as array<double>: codes for categories, z-values for numbers (NULL stays NULL)."""
+    """The model input as array<double>: codes for categories, z-values for numbers (NULL stays NULL).
+
+    Category values not seen in fitting share the code after the last known one.
+    """
     items = []
     for c in spec.features:
         if c in spec.codes:
             mapping = spec.codes[c]
             m = F.create_map(*[x for kv in sorted(mapping.items()) for x in (F.lit(kv[0]), F.lit(float(kv[1])))])
-            items.append(m[F.coalesce(F.col(c).cast("string"), F.lit("nan"))])
+            known = m[F.coalesce(F.col(c).cast("string"), F.lit("nan"))]
+            items.append(F.coalesce(known, F.lit(float(len(mapping)))))
         else:
             mean, std = spec.means.get(c), spec.stds.get(c)
             if mean is None:

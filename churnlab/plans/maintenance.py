@@ -11,8 +11,7 @@ from churnlab.operators.current import TIE_BREAK
 from churnlab.operators.upsert import upsert
 from churnlab.plans.subscribers import schema_issues
 from churnlab.session import input_tag, work_path
-from churnlab.sources.fs import fingerprint
-from churnlab.sources.tables import RAW_COLUMNS, SUBSCRIBER_SCHEMA, table_path
+from churnlab.sources.tables import RAW_COLUMNS, SUBSCRIBER_SCHEMA, content_tag, table_path
 
 CURRENT_COLUMNS = ["customer_key", "customerID", "Contract", "tenure", "Churn", "extracted_at", "n_extracts"]
 
@@ -58,12 +57,16 @@ def apply_extract(spark: SparkSession, table: str, extract: DataFrame, batch_id:
 
 
 def current_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the subscriber extract into the maintained current table and return it."""
+    """Upsert the subscriber extract into the maintained current table and return it.
+
+    The extract holds every row so far, so one with other rows starts a table of its
+    own instead of counting known rows again; one only written anew changes nothing.
+    """
     source = table_path(base_dir, "subscribers")
-    table = work_path(spark, "current_subscribers", input_tag(source))
     extract = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(source)
-    batch_id = f"{source}@{fingerprint(spark, source)}"
-    return apply_extract(spark, table, extract, batch_id).select(*CURRENT_COLUMNS)
+    content = content_tag(extract)
+    table = work_path(spark, "current_subscribers", input_tag(source), content)
+    return apply_extract(spark, table, extract, content).select(*CURRENT_COLUMNS)
 
 
 CURRENT_SUBSCRIBERS_SQL = """

@@ -48,6 +48,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def content_tag(table: DataFrame) -> str:
+    """Tag of a table's rows, whatever their order, files and times of writing."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in table.columns]).cast("decimal(38,0)")
+    n, total = table.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{n}-{int(total or 0) % (1 << 64):016x}"
+
+
 def read_subscribers(spark: SparkSession, base_dir: str, declared: bool = True) -> DataFrame:
     """Read the raw subscriber extract, with the declared schema by default."""
     reader = spark.read.schema(SUBSCRIBER_SCHEMA) if declared else spark.read

@@ -118,3 +118,11 @@ def test_split_round_trip_as_csv(spark, sf001, tmp_path):
     assert dict(back.dtypes) == dict(rows.dtypes)
     want = rows.filter("split = 'test'")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_current_table_follows_the_content_of_its_extract(spark, tmp_path):
+    rows = [("SUB-1", 5, "One year", "No", D1), ("sub-1", 6, "One year", "No", D2), ("SUB-2", 1, "Two year", "No", D1)]
+    for extract, counts in ((rows, [1, 2]), (rows[::-1], [1, 2]), (rows + [("SUB-2", 2, "Two year", "Yes", D2)], [2, 2]), (rows[:1], [1])):
+        _extract(spark, extract).write.mode("overwrite").parquet(str(tmp_path / "subscribers.parquet"))
+        got = maintenance.current_subscribers(spark, str(tmp_path))
+        assert sorted(r.n_extracts for r in got.collect()) == counts

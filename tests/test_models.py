@@ -222,3 +222,10 @@ def test_batch_score_covers_every_current_subscriber(spark, sf001):
     assert out.count() == out.select("customer_key").distinct().count() == n_keys
     assert out.filter((F.col("p") < 0) | (F.col("p") > 1) | F.col("p").isNull()).count() == 0
     assert out.filter(F.col("predicted") != (F.col("p") > 0.5).cast("int")).count() == 0
+
+
+def test_unseen_category_has_a_code_of_its_own(spark):
+    from churnlab.models.prepare import MatrixSpec, feature_array
+    spec = MatrixSpec(None, {"Contract": {"Month-to-month": 0, "One year": 1}}, features=["Contract"])
+    rows = spark.createDataFrame([("Month-to-month",), ("One year",), ("Weekly",), (None,)], "Contract string")
+    assert [r.x[0] for r in rows.select(feature_array(spec).alias("x")).collect()] == [0, 1, 2, 2]
