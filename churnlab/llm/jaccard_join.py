@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.common import documents, saved
@@ -180,21 +180,29 @@ def _describe(width: int):
 def _leading(width: int, percent: int, order):
     """The n-grams of each text, rare ones first, that a similar text must share one of.
 
-    ``early`` marks those that suffice for partners at least as large.
+    ``early`` marks those that suffice for partners at least as large, ``common``
+    those known to be in several sets.
     """
     # Similar sets differ in size by less than one step, so their steps are equal or next to each other.
     step = np.log(100 / percent) * 1.001
 
     def rows(leading: list[np.ndarray], sets: list[tuple[int, int]]) -> pa.RecordBatch:
-        lengths = [len(x) for x in leading]
+        lengths, ngrams = [len(x) for x in leading], np.concatenate(leading)
         early = [np.arange(len(x)) <= n - least_overlap_with_larger(n, percent) for x, (_, n) in zip(leading, sets)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(leading).view(np.int64)), pa.array(np.repeat([i for i, _ in sets], lengths)),
-             pa.array(np.repeat([int(np.log(n) / step) for _, n in sets], lengths)), pa.array(np.concatenate(early))],
-            names=["ngram", "set_id", "step", "early"])
+            [pa.array(ngrams.view(np.int64)), pa.array(np.repeat([i for i, _ in sets], lengths)),
+             pa.array(np.repeat([int(np.log(n) / step) for _, n in sets], lengths)), pa.array(np.concatenate(early)),
+             pa.array(times_held(ngrams) > 0)],
+            names=["ngram", "set_id", "step", "early", "common"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def times_held(ngrams: np.ndarray) -> np.ndarray:
         common, held = order.value
+        if not len(common):
+            return np.zeros(len(ngrams), dtype=np.int64)
+        at = np.minimum(np.searchsorted(common, ngrams), len(common) - 1)
+        return np.where(common[at] == ngrams, held[at], 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             sets, leading = [], []
@@ -204,9 +212,7 @@ def _leading(width: int, percent: int, order):
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(identity)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, ngrams), len(common) - 1)
-                    ngrams = ngrams[np.argsort(np.where(common[at] == ngrams, held[at], 0), kind="stable")]
+                ngrams = ngrams[np.argsort(times_held(ngrams), kind="stable")]
                 leading.append(ngrams[: len(ngrams) - least_overlap(len(ngrams), percent) + 1])
                 sets.append((identity, len(ngrams)))
                 if len(sets) >= 2_000:
@@ -297,8 +303,13 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     by_ngram = np.argsort(ngrams)
     order = spark.sparkContext.broadcast((ngrams[by_ngram], held[by_ngram]))
 
-    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long, step long, early boolean"), "jaccard-leading")
-    meeting = leading.join(saved(_groups(leading).select("ngram"), "jaccard-ngrams"), "ngram", "left_semi")
+    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long, step long, early boolean, common boolean"),
+                    "jaccard-leading")
+    # Common n-grams are shared for certain; the groups of all others are small enough for a window.
+    group = Window.partitionBy("ngram")
+    rare = leading.filter("not common").select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"),
+                                               F.max("early").over(group).alias("searched"))
+    meeting = rare.filter("low < high and searched").select(leading.columns).union(leading.filter("common"))
     # Sets of one n-gram meet only where their sizes allow a link: in the group of the larger set's step, which
     # smaller sets of the step before join by their early n-grams.
     steps = F.when(F.col("early"), F.array("step", F.col("step") + 1)).otherwise(F.array("step"))
@@ -318,7 +329,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     # Groups whose sets are neither in one component nor were all compared in one task.
     labelled = sets.join(components, F.col("first_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first_id").alias("label")).join(home.select("set_id", "task"), "set_id")
-    known = saved(shared.select("ngram", "set_id").join(saved(labelled, "jaccard-labelled"), "set_id").distinct(), "jaccard-known")
+    known = saved(shared.select("ngram", "set_id").join(saved(labelled, "jaccard-labelled"), "set_id"), "jaccard-known")
     by_label = known.groupBy("ngram", "label").agg(F.count("*").alias("n"), F.min("task").alias("low"), F.max("task").alias("high"),
                                                    F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("identity"))
     open_groups = (by_label.groupBy("ngram").agg(F.sum("n").alias("n"), F.count("*").alias("labels"), F.min("low").alias("low"),
