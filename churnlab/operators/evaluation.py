@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.bins import left_closed_bin, right_closed_bin
-from churnlab.operators.ranking import as_counts
+from churnlab.operators.ranking import as_counts, is_counts
 
 # Clip for log loss: machine epsilon of a double.
 LOG_LOSS_EPS = 2.220446049250313e-16
@@ -69,45 +69,48 @@ def confusion_from_counts(counts: DataFrame, groups: Sequence[str], threshold: f
         F.sum(F.when(pred, F.col("pos")).otherwise(0)).cast("long").alias("tp"))
 
 
+def _outcomes(scored: DataFrame) -> DataFrame:
+    """``scored`` with ``pos`` and ``neg``: itself if it holds score counts, else one outcome per row."""
+    if is_counts(scored):
+        return scored
+    label = F.col("label").cast("long")
+    return scored.withColumns({"pos": label, "neg": 1 - label})
+
+
 def log_loss(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Mean negative log-likelihood with p clipped to [eps, 1 - eps]."""
-    counts = as_counts(scored, groups)
     p = F.least(F.greatest(F.col("p"), F.lit(LOG_LOSS_EPS)), F.lit(1.0 - LOG_LOSS_EPS))
     total = F.col("pos") * -F.log(p) + F.col("neg") * -F.log(1.0 - p)
-    return counts.groupBy(*groups).agg((F.sum(total) / F.sum(F.col("pos") + F.col("neg"))).alias("log_loss"))
+    return _outcomes(scored).groupBy(*groups).agg((F.sum(total) / F.sum(F.col("pos") + F.col("neg"))).alias("log_loss"))
 
 
 def calibration_bins(scored: DataFrame, groups: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Non-empty right-closed equal-width bins: n, mean_p, observed_rate."""
-    counts = as_counts(scored, groups)
     n = F.col("pos") + F.col("neg")
-    return (counts.groupBy(*groups, right_closed_bin(F.col("p"), n_bins).alias("bin"))
+    return (_outcomes(scored).groupBy(*groups, right_closed_bin(F.col("p"), n_bins).alias("bin"))
             .agg(F.sum(n).cast("long").alias("n"), (F.sum(F.col("p") * n) / F.sum(n)).alias("mean_p"),
                  (F.sum("pos") / F.sum(n)).alias("observed_rate")))
 
 
 def calibration_summary(scored: DataFrame, groups: Sequence[str], n_bins: int = 10,
                         ece_limit: float = 0.05) -> DataFrame:
-    """Brier score, ECE over right-closed bins, verdict and score spread per group.
+    """Number of scores, Brier score, ECE over right-closed bins, verdict and score spread per group.
 
-    Everything derives from the score counts, which are computed once.
+    One pass over the scores: sums per bin give the sums per group.
     """
-    g = list(groups)
-    counts = as_counts(scored, g)
-    bins = calibration_bins(counts, g, n_bins)
-    ece = (bins.groupBy(*g)
-           .agg((F.sum(F.col("n") * F.abs(F.col("observed_rate") - F.col("mean_p"))) / F.sum("n")).alias("ece")))
-    n = F.col("pos") + F.col("neg")
-    p = F.col("p")
-    stats = counts.groupBy(*g).agg(
-        (F.sum(F.col("pos") * (p - 1.0) ** 2 + F.col("neg") * p ** 2) / F.sum(n)).alias("brier"),
-        (F.sum(p * n) / F.sum(n)).alias("mean_p"),
-        F.sum(p * p * n).alias("_s2"), F.sum(n).alias("_n"),
-        F.min("p").alias("min_p"), F.max("p").alias("max_p"))
-    std = F.sqrt(F.greatest(F.col("_s2") / F.col("_n") - F.col("mean_p") ** 2, F.lit(0.0)))
-    joined = stats.join(ece, g) if g else stats.crossJoin(ece)
-    return joined.select(*g, "brier", "ece", (F.col("ece") < ece_limit).alias("well_calibrated"),
-                         "mean_p", std.alias("std_p"), "min_p", "max_p")
+    n, p = F.col("pos") + F.col("neg"), F.col("p")
+    bins = _outcomes(scored).groupBy(*groups, right_closed_bin(p, n_bins).alias("bin")).agg(
+        F.sum(n).alias("_n"), F.sum("pos").alias("_pos"), F.sum(p * n).alias("_s1"), F.sum(p * p * n).alias("_s2"),
+        F.sum(F.col("pos") * (p - 1.0) ** 2 + F.col("neg") * p ** 2).alias("_error"),
+        F.min("p").alias("_min"), F.max("p").alias("_max"))
+    total = F.sum("_n")
+    mean = F.sum("_s1") / total
+    ece = F.sum(F.abs(F.col("_pos") - F.col("_s1"))) / total
+    return bins.groupBy(*groups).agg(
+        total.cast("long").alias("n"), (F.sum("_error") / total).alias("brier"), ece.alias("ece"),
+        (ece < ece_limit).alias("well_calibrated"), mean.alias("mean_p"),
+        F.sqrt(F.greatest(F.sum("_s2") / total - mean ** 2, F.lit(0.0))).alias("std_p"),
+        F.min("_min").alias("min_p"), F.max("_max").alias("max_p"))
 
 
 def score_histogram(scored: DataFrame, groups: Sequence[str], n_bins: int = 30) -> DataFrame:

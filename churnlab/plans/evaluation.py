@@ -233,7 +233,7 @@ FROM scored GROUP BY ALL"""
 
 
 def calibration_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.calibration_summary(ranking.score_counts(_scored(spark, base_dir), RUN), RUN)
+    return ev.calibration_summary(_scored(spark, base_dir), RUN).drop("n")
 
 
 _ECE_SQL = """
@@ -257,13 +257,11 @@ def _latest_per_run_key(scored: DataFrame, run_id: str) -> DataFrame:
 def compare_score_sets(paired: DataFrame, ece_limit: float = 0.05) -> DataFrame:
     """Brier and ECE of ``p_before`` and ``p_after`` on the same rows, and their reductions."""
     long = paired.select("label", F.expr("stack(2, 'before', p_before, 'after', p_after) as (which, p)"))
-    counts = ranking.score_counts(long, ["which"])
-    summary = ev.calibration_summary(counts, ["which"])
-    n = counts.filter(F.col("which") == "before").agg(F.sum(F.col("pos") + F.col("neg")).cast("long").alias("n"))
-    piv = summary.groupBy().pivot("which", ["before", "after"]).agg(F.first("brier").alias("brier"),
-                                                                    F.first("ece").alias("ece"))
-    return piv.crossJoin(n).select(
-        F.coalesce("n", F.lit(0)).alias("n"),
+    summary = ev.calibration_summary(long, ["which"])
+    piv = summary.groupBy().pivot("which", ["before", "after"]).agg(
+        F.first("n").alias("n"), F.first("brier").alias("brier"), F.first("ece").alias("ece"))
+    return piv.select(
+        F.coalesce("before_n", F.lit(0)).alias("n"),
         F.col("before_brier").alias("brier_before"), F.col("after_brier").alias("brier_after"),
         (F.col("before_brier") - F.col("after_brier")).alias("brier_reduction"),
         F.col("before_ece").alias("ece_before"), F.col("after_ece").alias("ece_after"),

@@ -35,3 +35,9 @@ def test_score_log_is_read_once_per_metric_job(spark, sf001):
     # The counts checkpoint leaves one scan of the score log per scored branch (cold and hot keys).
     counts_plan = _plan(evaluation.roc_auc(spark, sf001))
     assert counts_plan.count("score_log") <= 2
+
+
+def test_simple_metrics_aggregate_scored_rows_directly(spark, sf001):
+    for job in [evaluation.log_loss, evaluation.calibration_curve, evaluation.calibration_assessment]:
+        plan = _plan(job(spark, sf001))
+        assert "score_log" in plan and "ExistingRDD" not in plan, job.__name__
