@@ -11,31 +11,35 @@ from churnlab.operators.current import TIE_BREAK
 from churnlab.operators.upsert import upsert
 from churnlab.plans.subscribers import schema_issues
 from churnlab.session import input_tag, work_path
-from churnlab.sources.tables import RAW_COLUMNS, SUBSCRIBER_SCHEMA, content_tag, table_path
+from churnlab.sources.tables import RAW_COLUMNS, SUBSCRIBER_SCHEMA, content_tag, read_subscriber_csv, table_path
 
 CURRENT_COLUMNS = ["customer_key", "customerID", "Contract", "tenure", "Churn", "extracted_at", "n_extracts"]
 
 
 def ingest_subscribers(spark: SparkSession, source: str, target: str,
-                       expected_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+                       expected_rows: int | None = None, file_format: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Read an extract with the declared schema, validate it, clean every row and write both.
 
+    ``file_format`` is ``parquet``, or ``csv`` for text files with a header.
     The validation report never stops the job; a missing ``source`` does.
     ``target`` is replaced on every run (``cleaned`` and ``validation``
     folders), so a rerun on the same input gives the same rows.
     """
-    raw = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(source)
-    stored = spark.read.parquet(source)
+    if file_format == "csv":
+        raw = stored = read_subscriber_csv(spark, source)
+    else:
+        raw, stored = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(source), spark.read.parquet(source)
     report = schema_issues(stored, expected_rows=expected_rows)
     report.coalesce(1).write.mode("overwrite").parquet(f"{target}/validation")
     clean_subscribers(raw).write.mode("overwrite").parquet(f"{target}/cleaned")
     return spark.read.parquet(f"{target}/cleaned"), spark.read.parquet(f"{target}/validation")
 
 
-def subscriber_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    source = table_path(base_dir, "subscribers")
+def subscriber_ingest(spark: SparkSession, base_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Cleaned rows of the subscriber extract in ``base_dir``, a Parquet table or ``subscribers.csv``."""
+    source = f"{base_dir.rstrip('/')}/subscribers.csv" if file_format == "csv" else table_path(base_dir, "subscribers")
     target = work_path(spark, "subscriber_ingest", input_tag(source))
-    cleaned, _ = ingest_subscribers(spark, source, target)
+    cleaned, _ = ingest_subscribers(spark, source, target, file_format=file_format)
     return cleaned
 
 

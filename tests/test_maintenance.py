@@ -57,6 +57,18 @@ def test_ingest_rerun_gives_same_rows_and_a_report(spark, sf0001, tmp_path):
     assert sorted(map(tuple, second.collect()), key=repr) == rows
 
 
+def test_ingest_of_csv_gives_the_rows_of_the_parquet_table(spark, sf0001, tmp_path):
+    columns = ["customerID", "tenure", "MonthlyCharges", "TotalCharges", "Churn"]
+    rows = spark.read.parquet(f"{sf0001}/subscribers.parquet").select(columns)
+    rows.write.csv(str(tmp_path / "subscribers.csv"), header=True, ignoreLeadingWhiteSpace=False,
+                   ignoreTrailingWhiteSpace=False)
+    rows.write.parquet(str(tmp_path / "subscribers.parquet"))
+    from_csv = maintenance.subscriber_ingest(spark, str(tmp_path), file_format="csv").select(columns)
+    from_parquet = maintenance.subscriber_ingest(spark, str(tmp_path)).select(columns)
+    assert from_csv.count() > 0
+    assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(map(tuple, from_parquet.collect()), key=repr)
+
+
 def test_schema_issues_report_missing_target_and_id(spark):
     df = spark.createDataFrame([(1,)], "tenure int")
     issues = {(r.issue, r.detail) for r in subscribers.schema_issues(df).collect()}
