@@ -10,6 +10,8 @@ folder and reloaded by later jobs over the same input.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        LogisticRegressionModel, RandomForestClassificationModel,
@@ -90,9 +92,16 @@ def score(model, rows: DataFrame, keep=("customer_key", "label")) -> DataFrame:
     return out.select(*keep, p.alias("p"), (p > 0.5).cast("int").alias("predicted"))
 
 
+def model_path(ws: Workspace, name: str, variant: str) -> str:
+    """Folder of a preset's saved model, named for its settings too, so a changed preset is fitted anew."""
+    settings = {p.name: v for p, v in estimator(name, 1).extractParamMap().items()}
+    tag = hashlib.sha1(repr((WEIGHTING[name], sorted(settings.items()))).encode()).hexdigest()[:12]
+    return ws.path("models", f"{name}-{variant}-{tag}")
+
+
 def stored_model(ws: Workspace, name: str, train_split: str = "train"):
     """The preset fitted on ``train_split``, loaded from the work folder or fitted and saved there."""
-    path = ws.path("models", f"{name}-{train_split}")
+    path = model_path(ws, name, train_split)
     if exists(ws.spark, f"{path}/metadata/_SUCCESS"):
         return _LOADERS[name].load(path)
     model = fit(name, ws.split(train_split))

@@ -16,6 +16,7 @@ from churnlab.models.workspace import workspace
 from churnlab.operators import ranking
 from churnlab.operators.neighbors import approx_knn, squared_distance
 from churnlab.operators.sampling import hash_rank
+from churnlab.plans import explain
 
 
 @pytest.fixture(scope="module")
@@ -229,3 +230,20 @@ def test_unseen_category_has_a_code_of_its_own(spark):
     spec = MatrixSpec(None, {"Contract": {"Month-to-month": 0, "One year": 1}}, features=["Contract"])
     rows = spark.createDataFrame([("Month-to-month",), ("One year",), ("Weekly",), (None,)], "Contract string")
     assert [r.x[0] for r in rows.select(feature_array(spec).alias("x")).collect()] == [0, 1, 2, 2]
+
+
+def test_saved_models_belong_to_their_settings(ws, monkeypatch):
+    before = T.model_path(ws, "boosted_trees", "train")
+    assert T.model_path(ws, "boosted_trees", "train") == before
+    monkeypatch.setattr(T, "SEED", T.SEED + 1)
+    assert T.model_path(ws, "boosted_trees", "train") != before
+
+
+def test_tree_attributions_of_every_customer_add_up_to_the_saved_models_score(spark, sf0001):
+    ws = workspace(spark, sf0001)
+    phi = explain.shap_tree(spark, sf0001, "random_forest")
+    total = phi.groupBy("customer_key").agg((F.sum("phi") + F.first("base_value")).alias("total"))
+    scores = T.score(T.stored_model(ws, "random_forest"), ws.matrix)
+    both = scores.join(total, "customer_key", "left")
+    assert both.filter("total is null").count() == 0
+    assert both.agg(F.max(F.abs(F.col("total") - F.col("p")))).first()[0] < 1e-9
