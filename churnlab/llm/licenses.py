@@ -1,7 +1,8 @@
 """Find known licences by the digest of their canonical text.
 
 Texts are brought to one form: copyright lines go, letters become lower case,
-equivalent spellings become one, and punctuation and white space disappear.
+equivalent spellings and phrases become one, and punctuation and white space
+disappear.
 The digest of what is left is joined to those of the known licences. A whole
 document is looked up, and so is each of its lines, as a notice is often one
 line of a longer text.
@@ -19,14 +20,20 @@ from churnlab.llm.license_texts import KNOWN_LICENSES
 
 # Spellings that count as equal, the second taken for the first; matched after lower-casing.
 EQUIVALENT = [("licence", "license"), ("sub-license", "sublicense"), ("https", "http"), ("&", "and"),
-              ("copyright owner", "copyright holder"), ("organisation", "organization"), ("non-commercial", "noncommercial")]
+              ("copyright owner", "copyright holder"), ("organisation", "organization"), ("non-commercial", "noncommercial"),
+              *((f"{digit}+", f"{digit} or later") for digit in "0123")]
+# Phrases that announce the name of a licence at the start of a text; they count as "licensed under".
+ANNOUNCED = (r"^[^\p{L}\p{N}]*(?:(?:spdx-license-identifier|licen[cs]e): *|(?:(?:this|the|all)(?: [\p{L}-]+){1,3} (?:is|are) )?"
+             r"(?:licen[cs]ed|released|distributed|published|provided|(?:made )?available|dedicated to the public domain) under )"
+             r"(?:the terms of )?(?:the |an? )?")
 # A line that only names a copyright holder and years, or reserves all rights.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright|\(c\)|©)(?=[^\n]*(?:\d{4}|<year>|\[year\]|©|\(c\)))[^\n]*$|^\W*all rights reserved\W*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright|\(c\)|©)(?=[^\n]*(?:\d{4}|<year>|\[year\]|[\[{]yyyy[\]}]|©|\(c\)))[^\n]*$|^\W*all rights reserved\W*$"
 
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the canonical form of a text; null where no letter or digit is left."""
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    plain = F.regexp_replace(plain, ANNOUNCED, "licensed under ")
     for other, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(other), F.lit(usual))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")

@@ -1,6 +1,7 @@
 """Deduplication, URL rules, archives and licences on small tables made up for these tests."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,28 @@ def test_licences_by_canonical_form(spark):
     got = sorted((r.doc_id, r.license, tuple(r.notices), r.n_notices) for r in licenses.find_licenses(docs, known).collect())
     assert got == [(1, "MIT", (), 0), (2, "MIT", (), 0), (3, None, (), 0), (4, None, ("CC-BY-4.0", "MIT"), 2), (5, None, (), 0),
                    (6, None, (), 0), (7, None, (), 0), (8, "MIT", ("MIT",), 1), (8, "MIT", ("MIT",), 1), (9, None, (), 0)]
+
+
+def test_long_licences_in_their_usual_forms(spark):
+    folder = Path(licenses.__file__).parent / "license_files"
+    texts = {path.stem: path.read_text() for path in folder.iterdir()}
+    assert texts.keys() >= {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"}
+    apache, gpl = texts["Apache-2.0"], texts["GPL-2.0-only"]
+    old = "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"
+    # Copies made up for this test: another year and holder, no appendix, no title, an old address.
+    copies = [*texts.items(), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2019 Some Company")),
+              ("Apache-2.0", apache[:apache.index("APPENDIX")]), ("GPL-2.0-only", gpl[gpl.index("Preamble"):]),
+              ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", old)), (None, gpl[:9000])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(copies)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.find_licenses(docs, licenses.license_table(spark, KNOWN_LICENSES)).collect()}
+    assert [got[i] for i in range(len(copies))] == [name for name, _ in copies]
+
+
+def test_notices_in_other_words(spark):
+    # Notices made up for this test.
+    lines = {"This project is licensed under the terms of the MIT license.": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+             "# The source code is distributed under the GNU GPL v3+": "GPL-3.0-or-later", "License: GPLv2": "GPL-2.0-only",
+             "Available under the Creative Commons Attribution 4.0 International License": "CC-BY-4.0", "A licence like MIT would do.": None}
+    docs = spark.createDataFrame([(i, f"Prose.\n{line}\nProse.") for i, line in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.notices for r in licenses.find_licenses(docs, licenses.license_table(spark, KNOWN_LICENSES)).collect()}
+    assert [got[i] for i in range(len(lines))] == [[name] if name else [] for name in lines.values()]
