@@ -2,13 +2,14 @@
 
 import itertools
 import math
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from churnlab.models import prepare, resample
+from churnlab.models import prepare, resample, tuning
 from churnlab.models import training as T
 from churnlab.models.calibration import apply_isotonic, fit_isotonic
 from churnlab.models.treeshap import FlatTree, tree_shap
@@ -16,7 +17,7 @@ from churnlab.models.workspace import workspace
 from churnlab.operators import ranking
 from churnlab.operators.neighbors import approx_knn, squared_distance
 from churnlab.operators.sampling import hash_rank
-from churnlab.plans import explain
+from churnlab.plans import explain, training
 
 
 @pytest.fixture(scope="module")
@@ -247,3 +248,12 @@ def test_tree_attributions_of_every_customer_add_up_to_the_saved_models_score(sp
     both = scores.join(total, "customer_key", "left")
     assert both.filter("total is null").count() == 0
     assert both.agg(F.max(F.abs(F.col("total") - F.col("p")))).first()[0] < 1e-9
+
+
+def test_tuning_runs_every_trial_of_the_search(spark, sf0001, monkeypatch):
+    fits = []
+    monkeypatch.setattr(tuning.T, "fit", lambda name, train, **params: fits.append(params) or MagicMock(params=params))
+    monkeypatch.setattr(tuning, "val_f1", lambda model, val: float(model.params["maxDepth"]))
+    rows = training.tune_model(spark, sf0001).collect()
+    assert len(rows) == len(fits) == 100 and {r.state for r in rows} == {"COMPLETE"}
+    assert [r.trial_number for r in rows if r.best] == [max(rows, key=lambda r: (r.value, -r.trial_number)).trial_number]
