@@ -52,10 +52,14 @@ def text_ngrams(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, n
 
 @dataclass
 class QualityModel:
-    """Log-odds that each n-gram adds to a document's average, and those of a document without any."""
+    """Log-odds that each n-gram adds to a document's average, and those of a document without any.
+
+    ``learned`` is false where the labels taught nothing, so that scores say nothing either.
+    """
 
     weights: np.ndarray
     bias: float
+    learned: bool = True
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of good quality of each text."""
@@ -86,7 +90,7 @@ def train_quality(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: f
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     output, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
     if len(set(labels.tolist())) < 2:
-        return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+        return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, learned=False)
     balance = len(labels) / (2 * np.bincount(labels, minlength=2))
     seen = np.full(1 << BUCKET_BITS, 1e-8, dtype=np.float32)  # squared gradients so far: frequent n-grams take smaller steps
     for epoch in range(epochs):
@@ -140,8 +144,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, test: Column | None = None
 
 
 def keep_good_quality(docs: DataFrame, labels: DataFrame, test: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, whole, whose text :func:`score_quality` accepts."""
+    """The rows of ``docs``, whole, whose text :func:`score_quality` accepts.
+
+    Without usable labels of both kinds nothing tells good texts from bad, and all rows stay.
+    """
     model = _learned(docs, labels, test)
+    if not model.value.learned:
+        return docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -52,6 +52,12 @@ def test_classifiers_without_rows_or_labels(labelled):
     assert {r.score for r in quality.score_quality(docs.limit(9), labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_filter_keeps_all_where_nothing_was_learned(labelled):
+    docs, labels = labelled
+    for usable in (labels.limit(0), labels.filter("quality = 1"), labels.filter("quality = 0")):
+        assert quality.keep_good_quality(docs, usable).count() == docs.count()
+
+
 def by_hand(rows, k):
     out = {}
     for q, x in rows:
