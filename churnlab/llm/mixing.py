@@ -23,6 +23,8 @@ from churnlab.session import ship_package
 SEARCH_WORDS = 65_536
 # Documents of one source and length that are ordered together.
 ORDERED_TOGETHER = 1_000
+# Column that numbers the rows without an id; null in all others.
+NAMELESS = "mix_nameless"
 
 
 def share_budget(sizes: Sequence[int], weights: Sequence[float], budget: float, max_repeats: float) -> list[float]:
@@ -116,9 +118,15 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     null or wordless text has size 0 and gives nothing. Equal seeds give equal
     mixes. An empty table gives an empty result.
     """
+    return _mix_rows(docs.withColumn(NAMELESS, F.lit(None).cast("long")), weights, share, max_repeats, seed).drop(NAMELESS)
+
+
+def _mix_rows(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+              max_repeats: int = 2, seed: int = 0) -> DataFrame:
+    """:func:`mix_documents` with the column ``NAMELESS`` carried along. Rows without an id are drawn by their text."""
     ship_package(docs.sparkSession)
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                              F.xxhash64(F.lit(seed), "doc_id").alias("ticket")), "mix-sizes")
+    sized = saved(docs.select("doc_id", NAMELESS, "source", word_count(F.col("text")).alias("size"),
+                              F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("ticket")), "mix-sizes")
     counts = saved(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-counts")
     totals = sorted(counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("s")).collect(),
                     key=lambda r: (r.source is None, (r.source or "").encode()))
@@ -139,19 +147,27 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     before = (ready.groupBy(*cell).agg(F.count("*").alias("here"))
               .withColumn("before", F.sum("here").over(Window.partitionBy("source", "size").orderBy("part")) - F.col("here"))
               .select(*[F.col(c).alias(f"b_{c}") for c in cell], "before"))
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("ticket", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("ticket", "doc_id", NAMELESS))
     on = F.col("source").eqNullSafe(F.col("b_source")) & (F.col("size") == F.col("b_size")) & (F.col("part") == F.col("b_part"))
     uses = F.col("passes") + (F.col("before") + F.col("rank") <= F.col("more")).cast("long")
     return (ready.withColumn("rank", rank).join(before, on)
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * uses).alias("taken"),
+            .select("doc_id", NAMELESS, "source", "size", "source_size", "target", (F.col("size") * uses).alias("taken"),
                     F.when(F.col("size") > 0, uses).otherwise(0).alias("uses")))
 
 
 def draw_mix(docs: DataFrame, **settings) -> DataFrame:
-    """Rows of ``docs`` as often as :func:`mix_documents` uses them. Rows without an id or words are left out."""
-    uses = mix_documents(docs, **settings).filter("uses > 0").groupBy("doc_id").agg(F.max("uses").alias("uses"))
-    return (docs.join(saved(uses.withColumnsRenamed({"doc_id": "mix_id", "uses": "mix_uses"}), "mix-uses"), F.col("doc_id") == F.col("mix_id"))
-            .withColumn("mix_use", F.explode(F.sequence(F.lit(1).cast("long"), "mix_uses"))).select(docs.columns))
+    """Rows of ``docs`` as often as :func:`mix_documents` uses them. Rows without words are left out.
+
+    Rows without an id are numbered and stored first, so that each is found again.
+    """
+    nameless = saved(docs.filter("doc_id is null").withColumn(NAMELESS, F.monotonically_increasing_id()), "mix-nameless")
+    named = docs.filter("doc_id is not null")
+    uses = (_mix_rows(named.withColumn(NAMELESS, F.lit(None).cast("long")).unionByName(nameless), **settings)
+            .filter("uses > 0").groupBy("doc_id", NAMELESS).agg(F.max("uses").alias("mix_uses")))
+    uses = saved(uses.withColumnsRenamed({"doc_id": "mix_id", NAMELESS: "mix_row"}), "mix-uses")
+    found = (named.join(uses, F.col("doc_id") == F.col("mix_id")).select(*docs.columns, "mix_uses")
+             .unionByName(nameless.join(uses, F.col(NAMELESS) == F.col("mix_row")).select(*docs.columns, "mix_uses")))
+    return found.withColumn("mix_use", F.explode(F.sequence(F.lit(1).cast("long"), "mix_uses"))).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,6 +45,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_like_others(spark):
+    rows = [(i if i % 2 else None, " ".join(["w"] * (1 + i % 7)) + f" {i // 4}", "ab"[i % 3 == 0]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mixing.mix_documents(docs).select("source", "target").distinct().collect()}
+    words, nameless = defaultdict(int), 0
+    for r in mixing.draw_mix(docs).collect():
+        words[r.source] += len(r.text.split())
+        nameless += r.doc_id is None
+    assert nameless > 0 and words == {source: round(target) for source, target in targets.items()}
+
+
 def test_packing_keeps_every_word_once(spark):
     rng = np.random.default_rng(3)
     rows = [(i, "w " * int(n), 1) for i, n in enumerate(rng.integers(0, 900, 800))] + [(900, None, 1), (901, "w " * 20_001, 1), (901, "w", 1), (None, "w w", 1)]
