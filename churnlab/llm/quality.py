@@ -31,8 +31,10 @@ TRAINING_DOCS, TRAINING_NGRAMS = 4_000, 1_024
 ACCEPTED = 0.7
 
 
-def text_ngrams(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
-    """Hashed n-grams of texts, slice by slice: first row, then buckets and each text's first n-gram, per kind.
+def text_ngrams(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
+    """Hashed n-grams of texts, slice by slice: first row, then buckets and where each text's n-grams begin and end, per kind.
+
+    N-grams that would reach into the next text belong to none.
 
     Two neighbouring words are known by the difference of their hashes, so that
     any word said twice in a row gives the same n-gram.
@@ -46,8 +48,8 @@ def text_ngrams(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, n
         three = wide[:-2] | wide[1:-1] << 8 | wide[2:] << 16
         four = three[:-1] | wide[3:] << 24
         chars = [(g * np.uint32(odd)) >> np.uint32(32 - BUCKET_BITS) for g, odd in ((three, 0x9E3779B1), (four, 0x85EBCA77))]
-        yield first, [((hashes >> down).astype(np.int64), words), ((pairs >> down).astype(np.int64), np.minimum(words, len(pairs))),
-                      *((c, np.minimum(offsets, len(c))) for c in chars)]
+        kinds = [((hashes >> down).astype(np.int64), words, 0), ((pairs >> down).astype(np.int64), words, 1), (chars[0], offsets, 2), (chars[1], offsets, 3)]
+        yield first, [(buckets, begin := np.minimum(at[:-1], len(buckets)), np.maximum(at[1:] - beyond, begin)) for buckets, at, beyond in kinds]
 
 
 @dataclass
@@ -65,12 +67,12 @@ class QualityModel:
         """Probability of good quality of each text."""
         logits = np.full(len(texts), self.bias)
         for first, kinds in text_ngrams(texts):
-            rows = len(kinds[0][1]) - 1
+            rows = len(kinds[0][1])
             total, count = np.zeros(rows), np.zeros(rows)
-            for buckets, at in kinds:
+            for buckets, begin, end in kinds:
                 sums = np.concatenate([[0.0], np.cumsum(self.weights[buckets], dtype=np.float64)])
-                total += sums[at[1:]] - sums[at[:-1]]
-                count += np.diff(at)
+                total += sums[end] - sums[begin]
+                count += end - begin
             logits[first: first + rows] += total / np.maximum(count, 1)
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
@@ -81,8 +83,8 @@ def train_quality(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: f
     inputs = np.zeros((len(texts), TRAINING_NGRAMS), dtype=np.int32)
     filled = np.zeros(len(texts), dtype=bool)
     for first, kinds in text_ngrams(texts):
-        for row in range(len(kinds[0][1]) - 1):
-            own = np.concatenate([buckets[at[row]: at[row + 1]] for buckets, at in kinds])
+        for row in range(len(kinds[0][1])):
+            own = np.concatenate([buckets[begin[row]: end[row]] for buckets, begin, end in kinds])
             if len(own):
                 inputs[first + row] = rng.choice(own, TRAINING_NGRAMS, replace=len(own) < TRAINING_NGRAMS)
                 filled[first + row] = True

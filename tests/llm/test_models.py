@@ -1,6 +1,7 @@
 """Classifiers and neighbour search on data made up for these tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ def test_classifiers_without_rows_or_labels(labelled):
     assert {r.score for r in quality.score_quality(docs.limit(9), labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    weights = np.random.default_rng(3).normal(size=1 << quality.BUCKET_BITS).astype(np.float32)
+    model = quality.QualityModel(weights, 0.0)
+    texts = ["lorem", "a", "", None, "ipsum dolor", "é", "ab", "lorem", "sit amet", "x"]
+    together = model.score(pa.array(texts))
+    assert together == pytest.approx([model.score(pa.array([t], pa.string()))[0] for t in texts])
+
+
 def test_quality_filter_keeps_all_where_nothing_was_learned(labelled):
     docs, labels = labelled
     for usable in (labels.limit(0), labels.filter("quality = 1"), labels.filter("quality = 0")):
