@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from churnlab.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Folders of the tables that this process stored, until they are discarded.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder that no other run uses, below the shared folder in ``spark.checkpoint.dir``."""
     return f"{checkpoint_root(spark)}/churnlab/llm/{name}-{uuid.uuid4().hex}"
@@ -28,7 +33,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`saved` returned, once all that is made from them is stored itself."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_STORED.pop(table))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def word_count(text: Column) -> Column:

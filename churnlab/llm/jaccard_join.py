@@ -10,12 +10,6 @@ is left can't reach the threshold.
 
 Only documents that may reach the threshold are fetched: a bit sketch of each set
 bounds what it can share with the others of its group.
-
-Documents meet twice. First each joins the largest group among its leading
-n-grams, which links nearly all copies. Then every group that still holds
-several components is searched whole, so no link is lost. Groups larger than a
-task's share are cut into blocks; only documents outside the group's largest
-component are compared with all blocks.
 """
 
 from __future__ import annotations
@@ -27,17 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import documents, saved
-from churnlab.llm.components import connected_components
-from churnlab.llm.text_arrays import mix, word_shingles
+from churnlab.llm.common import discard, documents, saved
+from churnlab.llm.similar_groups import Comparison, link_groups, name_components, set_identity
+from churnlab.llm.text_arrays import word_shingles
 from churnlab.session import ship_package
 
-# Documents that one task compares at a time.
-BLOCK = 1_000
 # N-grams that count as common, at most; their order goes to every task.
 COMMON_NGRAMS = 1 << 20
-# Slots of the filter that keeps unwanted texts from being moved; its size is the most that is sent to every task.
-FETCH_SLOTS = 1 << 20
 # N-grams gathered before a task reports those that several of its texts hold.
 GATHERED = 4_000_000
 
@@ -52,10 +42,6 @@ def least_overlap_with_larger(size: int, percent: int) -> int:
     return -(-2 * size * percent // (100 + percent))
 
 
-def set_identity(ngrams: np.ndarray) -> int:
-    return int(mix(mix(ngrams).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
-
-
 def sketch_set(ngrams: np.ndarray) -> bytes:
     """Bit map of a set, at least two bits per n-gram, by the last bits of each hash."""
     marks = np.zeros(1 << max(6, (2 * len(ngrams) - 1).bit_length()), dtype=np.uint8)
@@ -183,17 +169,14 @@ def _leading(width: int, percent: int, order):
     ``early`` marks those that suffice for partners at least as large, ``common``
     those known to be in several sets.
     """
-    # Similar sets differ in size by less than one step, so their steps are equal or next to each other.
-    step = np.log(100 / percent) * 1.001
-
     def rows(leading: list[np.ndarray], sets: list[tuple[int, int]]) -> pa.RecordBatch:
         lengths, ngrams = [len(x) for x in leading], np.concatenate(leading)
         early = [np.arange(len(x)) <= n - least_overlap_with_larger(n, percent) for x, (_, n) in zip(leading, sets)]
         return pa.RecordBatch.from_arrays(
             [pa.array(ngrams.view(np.int64)), pa.array(np.repeat([i for i, _ in sets], lengths)),
-             pa.array(np.repeat([int(np.log(n) / step) for _, n in sets], lengths)), pa.array(np.concatenate(early)),
+             pa.array(np.repeat([n for _, n in sets], lengths)), pa.array(np.concatenate(early)),
              pa.array(times_held(ngrams) > 0)],
-            names=["ngram", "set_id", "step", "early", "common"])
+            names=["ngram", "set_id", "size", "early", "common"])
 
     def times_held(ngrams: np.ndarray) -> np.ndarray:
         common, held = order.value
@@ -223,59 +206,6 @@ def _leading(width: int, percent: int, order):
     return run
 
 
-def _by_task(work):
-    """Apply ``work`` to the rows of each ``task``, which follow each other."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            tasks = batch.column("task").to_numpy()
-            cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
-            for a, b in zip(cuts, cuts[1:]):
-                if waiting and waiting[0].column("task")[0].as_py() != tasks[a]:
-                    yield from work(pa.Table.from_batches(waiting)).to_batches()
-                    waiting = []
-                waiting.append(batch.slice(a, b - a))
-        if waiting:
-            yield from work(pa.Table.from_batches(waiting)).to_batches()
-    return run
-
-
-def _groups(postings: DataFrame) -> DataFrame:
-    """N-grams that several sets have, early in at least one, with the number of rows and two of the sets."""
-    return (postings.groupBy("ngram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"),
-                                          F.max("early").alias("early"))
-            .filter("low < high and early").drop("early"))
-
-
-def _linked(docs: DataFrame, tasks: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges between labels of similar texts; ``tasks`` has ``task``, ``set_id``, ``label`` and ``probe``."""
-    def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return rows["label"].to_numpy(), rows["probe"].to_numpy()
-
-    def choose(rows: pa.Table) -> pa.Table:
-        # A group is named by its sets, so equal groups that many n-grams bring about become one.
-        groups = may_link(rows["size"].to_numpy(), rows["sketch"].to_pylist(), *arrays(rows), percent)
-        _, groups, counts = np.unique(groups, return_inverse=True, return_counts=True)
-        names = np.zeros(len(counts), dtype=np.uint64)
-        np.add.at(names, groups, mix(rows["first_id"].to_numpy().view(np.uint64) * np.uint64(2) + rows["probe"].to_numpy()))
-        rows = rows.set_column(rows.column_names.index("task"), "task", pa.array(names[groups].view(np.int64)))
-        return rows.select(["task", "first_id", "label", "probe"]).filter(pa.array(counts[groups] > 1))
-
-    def link(rows: pa.Table) -> pa.Table:
-        labels, probes = arrays(rows)
-        linked = link_sets([s for _, s in word_shingles(rows["text"].combine_chunks(), width)], labels, probes, percent)
-        changed = linked != labels
-        return pa.table({"a": labels[changed], "b": linked[changed]})
-
-    gathered = tasks.join(sets, "set_id").drop("set_id").repartition("task").sortWithinPartitions("task")
-    chosen = saved(gathered.mapInArrow(_by_task(choose), "task long, first_id long, label long, probe boolean").distinct(), "jaccard-chosen")
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FETCH_SLOTS)).alias("slot")
-    wanted = docs.select("*", slot("doc_id")).join(F.broadcast(chosen.select(slot("first_id")).distinct()), "slot", "left_semi")
-    rows = (wanted.join(chosen, F.col("doc_id") == F.col("first_id")).select("task", "label", "probe", "text")
-            .repartition("task").sortWithinPartitions("task"))
-    return saved(rows.mapInArrow(_by_task(link), "a long, b long"), "jaccard-links")
-
-
 def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of ``width``-word n-grams are similar.
 
@@ -292,9 +222,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     ship_package(spark)
     docs = docs.select("doc_id", "text")
     described = saved(docs.mapInArrow(_describe(width), "doc_id long, size long, set_id long, sketch binary, ngram long, held long"), "jaccard-sets")
-    members = described.filter("size is not null").select("doc_id", "size", "set_id")
-    sets = saved(described.filter("size > 0 and doc_id is not null").groupBy("set_id")
-                 .agg(F.min(F.struct(F.col("doc_id").alias("first_id"), "size", "sketch")).alias("s")).select("set_id", "s.*"), "jaccard-distinct")
+    texts = described.filter("size is not null").select("doc_id", "size", "set_id", "sketch")
 
     common = saved(described.filter("ngram is not null").groupBy("ngram").agg(F.sum("held").alias("held")), "jaccard-common")
     total = common.agg(F.sum("held")).first()[0] or 0
@@ -303,57 +231,23 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     by_ngram = np.argsort(ngrams)
     order = spark.sparkContext.broadcast((ngrams[by_ngram], held[by_ngram]))
 
-    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long, step long, early boolean, common boolean"),
+    leading = saved(docs.mapInArrow(_leading(width, percent, order), "ngram long, set_id long, size long, early boolean, common boolean"),
                     "jaccard-leading")
-    # Common n-grams are shared for certain; the groups of all others are small enough for a window.
+    # Common n-grams are shared for certain. All others are rare enough for a window: in few of GATHERED n-grams at
+    # a time does one occur twice.
     group = Window.partitionBy("ngram")
-    rare = leading.filter("not common").select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"),
+    rare = leading.filter("not common").drop("common").select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"),
                                                F.max("early").over(group).alias("searched"))
-    meeting = rare.filter("low < high and searched").select(leading.columns).union(leading.filter("common"))
+    meeting = rare.filter("low < high and searched").drop("low", "high", "searched").union(leading.filter("common").drop("common"))
+    # Similar sets differ in size by less than one step, so their steps are equal or next to each other.
+    step_width = float(np.log(100 / percent) * 1.001)
     # Sets of one n-gram meet only where their sizes allow a link: in the group of the larger set's step, which
     # smaller sets of the step before join by their early n-grams.
-    steps = F.when(F.col("early"), F.array("step", F.col("step") + 1)).otherwise(F.array("step"))
-    by_size = saved(meeting.select("ngram", "set_id", "early", F.explode(steps).alias("step"))
-                    .select(F.xxhash64("ngram", "step").alias("ngram"), "set_id", "early"), "jaccard-meeting")
-    shared = saved(by_size.drop("early").join(saved(_groups(by_size), "jaccard-groups"), "ngram"), "jaccard-shared")
-
-    # Each set joins its largest group; the two end sets of a group are in all of its blocks and link them.
-    home = shared.groupBy("set_id").agg(F.max(F.struct("n", "ngram", "low", "high")).alias("g")).select("set_id", "g.*")
-    home = home.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
-    home = saved(home.withColumn("task", F.xxhash64("ngram", "block")), "jaccard-home")
-    ends = (home.filter("blocks > 1").select("task", F.explode(F.array("low", "high")).alias("set_id")).distinct())
-    first = home.select("task", "set_id").union(ends).distinct().join(sets.select("set_id", F.col("first_id").alias("label")), "set_id")
-    first_links = _linked(docs, first.withColumn("probe", F.lit(True)), sets, width, percent)
-    components = connected_components(first_links)
-
-    # Groups whose sets are neither in one component nor were all compared in one task.
-    labelled = sets.join(components, F.col("first_id") == F.col("node"), "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("label")).join(home.select("set_id", "task"), "set_id")
-    known = saved(shared.select("ngram", "set_id").join(saved(labelled, "jaccard-labelled"), "set_id"), "jaccard-known")
-    by_label = known.groupBy("ngram", "label").agg(F.count("*").alias("n"), F.min("task").alias("low"), F.max("task").alias("high"),
-                                                   F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("identity"))
-    open_groups = (by_label.groupBy("ngram").agg(F.sum("n").alias("n"), F.count("*").alias("labels"), F.min("low").alias("low"),
-                                                 F.max("high").alias("high"), F.sum("identity").alias("identity"),
-                                                 F.max(F.struct("n", "label")).alias("crowd"))
-                   .filter("labels > 1 and low < high")
-                   .groupBy("n", "identity").agg(F.min(F.struct("ngram", "crowd")).alias("g"))  # groups of equal sets count once
-                   .select("g.ngram", F.col("g.crowd.label").alias("crowd"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
-                           F.ceil((F.col("n") - F.col("g.crowd.n")) / BLOCK).alias("rows")))
-    left = known.join(saved(open_groups, "jaccard-open"), "ngram")
-    # A grid of tasks: every set is searched in each row of its block, and those outside the crowd search each block of their row.
-    block, row = F.expr("pmod(xxhash64(set_id), blocks)"), F.expr("pmod(xxhash64(set_id, 1), rows)")
-    searched = left.select("*", F.explode(F.expr("sequence(0L, rows - 1)")).alias("r")).withColumn("b", block).withColumn("probe", F.lit(False))
-    searching = (left.filter("label != crowd").select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("b"))
-                 .withColumn("r", row).withColumn("probe", F.lit(True)))
-    second = (searched.unionByName(searching).groupBy(F.xxhash64("ngram", "r", "b").alias("task"), "set_id", "label")
-              .agg(F.max("probe").alias("probe")))
-    second_links = _linked(docs, second, sets, width, percent)
-
-    final = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second_links))
-    named = saved(sets.join(final, F.col("first_id") == F.col("node"), "left")
-                  .select("set_id", F.coalesce("component", "first_id").alias("component")), "jaccard-components")
-    return (members.join(named, (members["set_id"] == named["set_id"]) & (members["size"] > 0), "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+    step = F.floor(F.log("size") / step_width)
+    by_size = saved(meeting.select("ngram", "set_id", "size", "early", F.explode(F.when(F.col("early"), F.array(step, step + 1)).otherwise(F.array(step))).alias("step"))
+                    .select(F.xxhash64("ngram", "step").alias("group"), "set_id", "size", "early"), "jaccard-meeting")
+    discard(leading, common)
+    return name_components(texts, link_groups(docs, texts, by_size, Comparison(width, percent, may_link, link_sets)))
 
 
 def keep_one_of_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

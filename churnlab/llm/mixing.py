@@ -16,15 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import documents, saved, word_count
+from churnlab.llm.common import discard, documents, saved, word_count
 from churnlab.session import ship_package
 
 # Words of budget that the exact search fills; larger remainders are first cut by whole documents.
 SEARCH_WORDS = 65_536
 # Documents of one source and length that are ordered together.
 ORDERED_TOGETHER = 1_000
-# Column that numbers the rows without an id; null in all others.
-NAMELESS = "mix_nameless"
+# Columns added to the documents while they are mixed.
+SIZE, TICKET, USES = "mix_size", "mix_ticket", "mix_uses"
 
 
 def share_budget(sizes: Sequence[int], weights: Sequence[float], budget: float, max_repeats: float) -> list[float]:
@@ -106,68 +106,84 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(passes=passes, more=more)
 
 
-def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                  max_repeats: int = 2, seed: int = 0) -> DataFrame:
-    """Words that a mix takes from every document.
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with the number of words and a seeded ticket of every row; rows without an id draw by their text."""
+    return docs.withColumns({SIZE: word_count(F.col("text")),
+                             TICKET: F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))})
 
-    Reads ``doc_id``, ``text`` and ``source``. The mix holds ``share`` times all
-    words. Sources in code-point order, null last, weigh ``weights``, repeating;
-    the sources of a corpus are few, and their totals come to the driver.
-    Returns for every row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
-    ``taken`` and ``uses``: how often it is used, at most ``max_repeats``, and size times that. A
-    null or wordless text has size 0 and gives nothing. Equal seeds give equal
-    mixes. An empty table gives an empty result.
-    """
-    return _mix_rows(docs.withColumn(NAMELESS, F.lit(None).cast("long")), weights, share, max_repeats, seed).drop(NAMELESS)
 
+def _choose(sized: DataFrame, weights: Sequence[float], share: float, max_repeats: int) -> DataFrame:
+    """What the mix takes of each source and length: ``passes`` over all its rows, and once more those with a ticket up to ``last``.
 
-def _mix_rows(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-              max_repeats: int = 2, seed: int = 0) -> DataFrame:
-    """:func:`mix_documents` with the column ``NAMELESS`` carried along. Rows without an id are drawn by their text."""
-    ship_package(docs.sparkSession)
-    sized = saved(docs.select("doc_id", NAMELESS, "source", word_count(F.col("text")).alias("size"),
-                              F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("ticket")), "mix-sizes")
+    One row per source and length, with ``source_size`` and ``target``. ``last`` is null where no row is taken once more.
+    """
+    spark = sized.sparkSession
+    sized = saved(sized.select("source", F.col(SIZE).alias("size"), F.col(TICKET).alias("ticket")), "mix-sizes")
     counts = saved(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-counts")
     totals = sorted(counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("s")).collect(),
                     key=lambda r: (r.source is None, (r.source or "").encode()))
     sizes = [r.s for r in totals]
     targets = share_budget(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), max_repeats)
-    goals = docs.sparkSession.createDataFrame([(r.source, r.s, t) for r, t in zip(totals, targets)],
-                                              "source string, source_size long, target double")
-    goals = goals.withColumnRenamed("source", "goal_source")
+    goals = spark.createDataFrame([(r.source, r.s, t) for r, t in zip(totals, targets)], "goal_source string, source_size long, target double")
     fitted = saved(counts.join(goals, F.col("source").eqNullSafe(F.col("goal_source"))).drop("goal_source")
                    .groupBy("source").applyInPandas(
                        _fit_source, "source string, size long, n long, source_size long, target double, "
                                     "passes long, more long"), "mix-fit")
     fitted = fitted.withColumnsRenamed({"source": "fit_source", "size": "fit_size"})
-    cell = ["source", "size", "part"]
-    ready = (sized.join(fitted, F.col("source").eqNullSafe(F.col("fit_source")) & (F.col("size") == F.col("fit_size")))
-             .drop("fit_source", "fit_size")
-             .withColumn("part", F.expr(f"pmod(ticket, cast(ceil(n / {ORDERED_TOGETHER}) as bigint))")))
-    before = (ready.groupBy(*cell).agg(F.count("*").alias("here"))
-              .withColumn("before", F.sum("here").over(Window.partitionBy("source", "size").orderBy("part")) - F.col("here"))
-              .select(*[F.col(c).alias(f"b_{c}") for c in cell], "before"))
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("ticket", "doc_id", NAMELESS))
-    on = F.col("source").eqNullSafe(F.col("b_source")) & (F.col("size") == F.col("b_size")) & (F.col("part") == F.col("b_part"))
-    uses = F.col("passes") + (F.col("before") + F.col("rank") <= F.col("more")).cast("long")
-    return (ready.withColumn("rank", rank).join(before, on)
-            .select("doc_id", NAMELESS, "source", "size", "source_size", "target", (F.col("size") * uses).alias("taken"),
-                    F.when(F.col("size") > 0, uses).otherwise(0).alias("uses")))
+    same_cell = F.col("source").eqNullSafe(F.col("fit_source")) & (F.col("size") == F.col("fit_size"))
+    # Tickets are ordered in parts by value: a part's rows rank among themselves, after all rows of earlier parts.
+    part = F.floor((F.col("ticket") / F.lit(2.0 ** 64) + 0.5) * F.ceil(F.col("n") / ORDERED_TOGETHER)).alias("part")
+    partly = sized.join(fitted.filter("more > 0"), same_cell).select("source", "size", "ticket", "more", part)
+    cell = Window.partitionBy("source", "size")
+    before = F.coalesce(F.sum("here").over(cell.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ends = (partly.groupBy("source", "size", "more", "part").agg(F.count("*").alias("here")).withColumn("before", before)
+            .filter("before < more AND before + here >= more")
+            .select(F.col("source").alias("fit_source"), F.col("size").alias("fit_size"), F.col("part").alias("end_part"), (F.col("more") - F.col("before")).alias("rank")))
+    last = (partly.join(saved(ends, "mix-ends"), same_cell & (F.col("part") == F.col("end_part")))
+            .withColumn("at", F.row_number().over(cell.orderBy("ticket"))).filter("at = rank")
+            .select(F.col("source").alias("last_source"), F.col("size").alias("last_size"), F.col("ticket").alias("last")))
+    choice = saved(fitted.join(last, F.col("fit_source").eqNullSafe(F.col("last_source")) & (F.col("fit_size") == F.col("last_size")), "left")
+                 .select("fit_source", "fit_size", "source_size", "target", "passes", "last"), "mix-choice")
+    discard(sized)
+    return choice
+
+
+def _with_uses(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2, seed: int = 0) -> DataFrame:
+    """``docs`` with the choice for each row and ``USES``, how often the mix takes it.
+
+    The choice has a row per source and length, so that Spark sends it to the rows while it is small.
+    """
+    ship_package(docs.sparkSession)
+    sized = _sized(docs, seed)
+    choice = _choose(sized, weights, share, max_repeats).select(*[F.col(c).alias(f"mix_{c}") for c in ("fit_source", "fit_size", "source_size", "target", "passes", "last")])
+    once_more = F.coalesce(F.col(TICKET) <= F.col("mix_last"), F.lit(False)).cast("long")
+    return (sized.join(choice, sized["source"].eqNullSafe(F.col("mix_fit_source")) & (F.col(SIZE) == F.col("mix_fit_size")))
+            .withColumn(USES, F.when(F.col(SIZE) > 0, F.col("mix_passes") + once_more).otherwise(0)))
 
 
-def draw_mix(docs: DataFrame, **settings) -> DataFrame:
-    """Rows of ``docs`` as often as :func:`mix_documents` uses them. Rows without words are left out.
+def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+                  max_repeats: int = 2, seed: int = 0) -> DataFrame:
+    """Words that a mix takes from every document.
 
-    Rows without an id are numbered and stored first, so that each is found again.
+    Reads ``doc_id``, ``text`` and ``source``. The mix holds ``share`` times all
+    words. Sources in code-point order, null last, weigh ``weights``, repeating;
+    the sources of a corpus are few, and their totals come to the driver.
+    Returns for every row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
+    ``taken`` and ``uses``: how often it is used, at most ``max_repeats``, and size times that. A
+    null or wordless text has size 0 and gives nothing. Rows that repeat an id are taken together. Where a
+    source lacks more than 65,536 words after equal shares of each length, its longest documents
+    fill up to there, and the exact search does the rest. Equal seeds give equal
+    mixes. An empty table gives an empty result.
     """
-    nameless = saved(docs.filter("doc_id is null").withColumn(NAMELESS, F.monotonically_increasing_id()), "mix-nameless")
-    named = docs.filter("doc_id is not null")
-    uses = (_mix_rows(named.withColumn(NAMELESS, F.lit(None).cast("long")).unionByName(nameless), **settings)
-            .filter("uses > 0").groupBy("doc_id", NAMELESS).agg(F.max("uses").alias("mix_uses")))
-    uses = saved(uses.withColumnsRenamed({"doc_id": "mix_id", NAMELESS: "mix_row"}), "mix-uses")
-    found = (named.join(uses, F.col("doc_id") == F.col("mix_id")).select(*docs.columns, "mix_uses")
-             .unionByName(nameless.join(uses, F.col(NAMELESS) == F.col("mix_row")).select(*docs.columns, "mix_uses")))
-    return found.withColumn("mix_use", F.explode(F.sequence(F.lit(1).cast("long"), "mix_uses"))).select(docs.columns)
+    return (_with_uses(docs.select("doc_id", "text", "source"), weights, share, max_repeats, seed)
+            .select("doc_id", "source", F.col(SIZE).alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
+                    (F.col(SIZE) * F.col(USES)).alias("taken"), F.col(USES).alias("uses")))
+
+
+def draw_mix(docs: DataFrame, **settings) -> DataFrame:
+    """Rows of ``docs`` as often as :func:`mix_documents` uses them, where they stand. Rows without words are left out."""
+    return (_with_uses(docs, **settings).filter(F.col(USES) > 0)
+            .withColumn("mix_use", F.explode(F.sequence(F.lit(1).cast("long"), USES))).select(docs.columns))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from churnlab.llm import jaccard_join
+from churnlab.llm import jaccard_join, similar_groups
 from churnlab.llm.components import connected_components
 
 
@@ -42,7 +42,7 @@ def made_up_texts():
 
 @pytest.mark.parametrize("width,percent,block", [(4, 85, 1000), (5, 80, 1000), (3, 60, 7)])
 def test_join_equals_all_pairs(spark, monkeypatch, width, percent, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(similar_groups, "BLOCK", block)
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, size int").repartition(4)
     got = sorted(map(tuple, jaccard_join.join_similar(docs, width, percent).collect()))
