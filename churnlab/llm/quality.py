@@ -25,8 +25,8 @@ from churnlab.sources.tables import read_table
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
-# Documents of each label, and n-grams drawn from each, that training uses at most.
-TRAINING_DOCS, TRAINING_NGRAMS = 4_000, 1_024
+# Documents of each label that training uses at most, whole.
+TRAINING_DOCS = 1_000
 # Documents at or above this probability of good quality are accepted.
 ACCEPTED = 0.7
 
@@ -77,18 +77,20 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
-def train_quality(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.3, seed: int = 0) -> QualityModel:
-    """Fit embeddings and a softmax layer on labelled texts. Without texts of both labels, all score alike."""
-    rng = np.random.default_rng(seed)
-    inputs = np.zeros((len(texts), TRAINING_NGRAMS), dtype=np.int32)
-    filled = np.zeros(len(texts), dtype=bool)
+def _bags(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Row number of each text with n-grams, its distinct n-grams, and the share that each has of all."""
     for first, kinds in text_ngrams(texts):
         for row in range(len(kinds[0][1])):
-            own = np.concatenate([buckets[begin[row]: end[row]] for buckets, begin, end in kinds])
+            own, times = np.unique(np.concatenate([buckets[begin[row]: end[row]] for buckets, begin, end in kinds]), return_counts=True)
             if len(own):
-                inputs[first + row] = rng.choice(own, TRAINING_NGRAMS, replace=len(own) < TRAINING_NGRAMS)
-                filled[first + row] = True
-    inputs, labels = inputs[filled], labels[filled].astype(np.int64)
+                yield first + row, own.astype(np.int32), (times / times.sum()).astype(np.float32)
+
+
+def train_quality(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.3, seed: int = 0) -> QualityModel:
+    """Fit embeddings and a softmax layer on all n-grams of labelled texts. Without texts of both labels, all score alike."""
+    rng = np.random.default_rng(seed)
+    bags = list(_bags(texts))
+    labels = labels[[row for row, *_ in bags]].astype(np.int64)
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     output, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
     if len(set(labels.tolist())) < 2:
@@ -98,18 +100,17 @@ def train_quality(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: f
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(len(labels)), max(len(labels) // 32, 1)):
-            ids = inputs[batch]
-            mean = vectors[ids].mean(axis=1)
+            sizes = [len(bags[i][1]) for i in batch]
+            used, place = np.unique(np.concatenate([bags[i][1] for i in batch]), return_inverse=True)
+            # One row per document of the batch: the shares of all n-grams used in it.
+            shares = np.zeros((len(batch), len(used)), dtype=np.float32)
+            shares[np.repeat(np.arange(len(batch)), sizes), place] = np.concatenate([bags[i][2] for i in batch])
+            mean = shares @ vectors[used]
             logits = mean @ output + bias
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
             chance /= chance.sum(axis=1, keepdims=True)
             error = (chance - np.eye(2)[labels[batch]]) * balance[labels[batch], None] / len(batch)
-            back = (error @ output.T / TRAINING_NGRAMS).astype(np.float32)
-            used, place = np.unique(ids, return_inverse=True)
-            change = np.zeros((len(used), DIMENSIONS), dtype=np.float32)
-            flat = place.ravel()
-            for d in range(DIMENSIONS):
-                change[:, d] = np.bincount(flat, np.repeat(back[:, d], TRAINING_NGRAMS), len(used))
+            change = shares.T @ (error @ output.T).astype(np.float32)
             seen[used] += (change ** 2).mean(axis=1)
             vectors[used] -= step * change / np.sqrt(seen[used])[:, None]
             output -= step * mean.T @ error

@@ -27,6 +27,8 @@ BUCKET_BITS = 20
 TRAINING_DOCS = 4_000
 # Bytes of a word's beginnings that count as features beside the word itself.
 BEGINNINGS = (4, 5)
+# First step of the log-odds of any sentence.
+BIAS_RATE = 0.1
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 _WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -68,7 +70,10 @@ class ToxicityModel:
         scores, offending = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for first, features, sentences, rows, at in text_sentences(texts):
             logits = self.sentence_logits(features, sentences)
-            clean = np.concatenate([[0.0], np.cumsum(np.logaddexp(0, logits))])  # minus the log-probability of no toxic sentence
+            # Minus the log-probability of no toxic sentence. Only what a sentence's words add to the chance of any
+            # sentence counts, so that a text isn't toxic for being long.
+            added = np.maximum(np.logaddexp(0, logits) - np.logaddexp(0, self.bias), 0)
+            clean = np.concatenate([[0.0], np.cumsum(added)])
             scores[first: first + len(rows) - 1] = -np.expm1(clean[rows[:-1]] - clean[rows[1:]])
             for s in np.flatnonzero(logits >= 0):
                 row = int(np.searchsorted(rows, s, side="right")) - 1
@@ -98,6 +103,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, epochs: int = 8, rate: f
     if len({bag[-1] for bag in bags}) < 2:
         return model
     seen = np.full(1 << BUCKET_BITS, caution)  # squared gradients so far
+    bias_seen = caution
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(bags)):
@@ -111,6 +117,8 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, epochs: int = 8, rate: f
             change = np.bincount(place.ravel(), np.repeat(per_word, place.shape[1]), len(used))
             seen[used] += change ** 2
             model.weights[used] -= rate * change / np.sqrt(seen[used])
+            bias_seen += slope.sum() ** 2
+            model.bias -= BIAS_RATE * slope.sum() / np.sqrt(bias_seen)
     return model
 
 

@@ -106,3 +106,22 @@ def test_multi_index_finds_every_code_in_the_radius():
     for radius in (0, 20, 28, 64):
         distance = np.bitwise_count(words ^ words[3]).sum(axis=1)
         assert index.within(words[3], radius).tolist() == np.flatnonzero(distance <= radius).tolist()
+
+
+def test_long_texts_are_judged_by_all_of_their_words(labelled):
+    docs, labels = labelled
+    rows = docs.join(labels, "doc_id").filter("doc_id < 1200 and quality is not null").orderBy("doc_id").toArrow()
+    texts, column = rows["text"].combine_chunks(), lambda name: rows[name].to_numpy().astype(float)
+    model = toxicity.train_toxicity(texts, column("toxic"))
+    unseen = "Quiet zebras juggle xylophones. "  # words that no training text holds
+    clean, bad = model.score(pa.array([unseen * 3000, unseen * 3000 + "This is badwurda badwurde."]))[0]
+    assert clean < 0.1 and bad > 0.5
+    assert toxicity.train_toxicity(texts.slice(0, 0), np.zeros(0)).score(pa.array([unseen * 3000]))[0] == [0.0]
+
+    # The only sign of quality stands behind 400 words that tell nothing.
+    rng = np.random.default_rng(17)
+    plain = [" ".join(f"w{x}" for x in rng.integers(0, 50, 400)) for _ in range(400)]
+    told = np.arange(400) % 2
+    with_sign = lambda texts: pa.array([t + (" thanks" if y else " junk") * 8 for t, y in zip(texts, told)])
+    score = quality.train_quality(with_sign(plain), told, epochs=20).score(with_sign(plain[::-1]))
+    assert np.mean((score > 0.5) == told) > 0.95
