@@ -4,7 +4,7 @@ The score log is the largest table. Each scoring event is kept once (retried
 deliveries are exact copies sharing ``score_id``), invalid probabilities are
 dropped, and the event is joined to its customer's current subscriber row,
 whose ``Churn`` gives the label. The dedup and the join share one hash
-partitioning by customer key, and hot customers are broadcast (see
+partitioning by customer key, heavy customers being cut into parts (see
 :mod:`churnlab.operators.skew`), so the score log is shuffled once.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.cleaning import churn_flag, clean_monthly_charges, customer_key, impute_total_charges
 from churnlab.operators.current import current_rows
-from churnlab.operators.skew import DEFAULT_HOT_SHARE, collect_hot_keys
+from churnlab.operators.skew import PART_ROWS, copy_to_parts, heavy_keys, spread
 from churnlab.sources.tables import read_subscribers, read_table
 
 SCORE_COLUMNS = ["score_id", "customer_id", "run_id", "scored_at", "ingested_at", "churn_probability"]
@@ -48,49 +48,39 @@ def _subscriber_side(subscribers: DataFrame, columns: Sequence[str]) -> DataFram
     return cur.select(*out)
 
 
-_HOT_CACHE: dict = {}
+_HEAVY: dict = {}
 
 
-def hot_customers(spark: SparkSession, base_dir: str, scores: DataFrame,
-                  hot_share: float = DEFAULT_HOT_SHARE) -> list[str]:
-    """Customer keys holding more than ``hot_share`` of score events, cached per input version.
+def heavy_customers(spark: SparkSession, base_dir: str, part_rows: int = PART_ROWS) -> DataFrame:
+    """Customers of the score log that are cut into parts (``customer_key``, ``parts``), found once per input version.
 
-    One pass over a single column with map-side counting; the result holds at
-    most ``1 / hot_share`` keys.
+    One pass over a single column with map-side counting; the result's size is
+    bounded (see :mod:`churnlab.operators.skew`).
     """
     from churnlab.sources.fs import fingerprint
     from churnlab.sources.tables import table_path
     path = table_path(base_dir, "score_log")
-    tag = (path, fingerprint(spark, path), hot_share)
-    if tag not in _HOT_CACHE:
-        keyed = scores.select(customer_key("customer_id").alias("customer_key"))
-        _HOT_CACHE[tag] = collect_hot_keys(keyed, "customer_key", hot_share)
-    return _HOT_CACHE[tag]
+    tag = (path, fingerprint(spark, path), part_rows)
+    if tag not in _HEAVY:
+        keyed = read_scores(spark, base_dir).select(customer_key("customer_id").alias("customer_key"))
+        _HEAVY[tag] = [tuple(r) for r in heavy_keys(keyed, "customer_key", part_rows).collect()]
+    return spark.createDataFrame(_HEAVY[tag], "customer_key string, parts long")
 
 
-def join_scores(scores: DataFrame, labelled: DataFrame, hot: list[str]) -> DataFrame:
+def join_scores(scores: DataFrame, labelled: DataFrame, heavy: DataFrame) -> DataFrame:
     """Deduplicate score events by ``score_id`` and join them to one labelled row per customer key.
 
     Copies of an event are identical rows, so the dedup is a ``distinct``
-    (a hash aggregate on the row). Cold keys: one shuffle by customer key
-    serves both the dedup and the join.
-    Hot keys (``hot``, a bounded list): the dedup shuffles by ``score_id``,
-    which spreads a hot key's events over all tasks, and the join broadcasts
-    the few labelled rows of those keys.
+    (a hash aggregate on the row). One shuffle by customer key and part
+    serves both the dedup and the join; copies share a part.
     """
-    keyed = scores.withColumn("customer_key", customer_key("customer_id"))
-    if not hot:
-        return keyed.repartition("customer_key").distinct().join(labelled, "customer_key")
-    is_hot = F.col("customer_key").isin(hot)
-    cold = (keyed.filter(~is_hot).repartition("customer_key").distinct()
-            .join(labelled.filter(~is_hot), "customer_key"))
-    warm = (keyed.filter(is_hot).repartition("score_id").distinct()
-            .join(F.broadcast(labelled.filter(is_hot)), "customer_key"))
-    return cold.unionByName(warm)
+    keyed = spread(scores.withColumn("customer_key", customer_key("customer_id")), "customer_key", heavy, F.col("score_id"))
+    return (keyed.repartition("customer_key", "part").distinct()
+            .join(copy_to_parts(labelled, "customer_key", heavy), ["customer_key", "part"]).drop("part"))
 
 
 def scored_rows(spark: SparkSession, base_dir: str, subscriber_columns: Sequence[str] = (),
-                hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                part_rows: int = PART_ROWS) -> DataFrame:
     """Valid, deduplicated score events with ``label`` and chosen current-subscriber columns.
 
     Columns: score_id, customer_key, run_id, scored_at, p, label, then
@@ -101,8 +91,7 @@ def scored_rows(spark: SparkSession, base_dir: str, subscriber_columns: Sequence
               .select("score_id", "customer_id", "run_id", "scored_at",
                       F.col("churn_probability").alias("p")))
     labelled = _subscriber_side(read_subscribers(spark, base_dir), list(subscriber_columns))
-    hot = hot_customers(spark, base_dir, read_scores(spark, base_dir), hot_share)
-    joined = join_scores(scores, labelled, hot)
+    joined = join_scores(scores, labelled, heavy_customers(spark, base_dir, part_rows))
     return joined.select("score_id", "customer_key", "run_id", "scored_at", "p", "label",
                          *subscriber_columns)
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.bands import Costs, band_of, bands_frame, load_bands, load_costs
+from churnlab.operators.medians import exact_medians
 from churnlab.operators.scored import latest_score_per_run_customer, read_scores, scored_rows
 from churnlab.plans.sqlparts import DEFAULT_BAND_CASE, SCORED_ROWS_CTE
+from churnlab.session import checkpoint_root
+from churnlab.sources.tables import RAW_COLUMNS
 
 PROFILE_COLUMNS = ["tenure", "MonthlyCharges", "TotalCharges"]
+NUMBER_COLUMNS = ["SeniorCitizen", *PROFILE_COLUMNS]
+PROFILED = [c for c in RAW_COLUMNS if c not in ("customerID", "Churn", "extracted_at")]
 
 
 def _band_sql(band_set: str = "default") -> str:
@@ -50,31 +57,89 @@ def _segmented(spark, base_dir, band_set="default", cols=()):
     return assign_segments(scored_rows(spark, base_dir, list(cols)), bands), bands
 
 
-def profile_segments(seg: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Per (run, segment): size, share of the run, score statistics, means and medians.
+def _approximate_profiles(seg: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per (run, segment): size and medians by a quantile sketch of bounded size."""
+    med = lambda c: F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy)
+    return seg.groupBy("run_id", "segment").agg(
+        F.count(F.lit(1)).alias("count"), med("tenure").alias("median_tenure"), med("MonthlyCharges").alias("median_monthly"),
+        med("TotalCharges").alias("median_total"))
+
+
+def count_values(seg: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
+    """How often each value of the chosen columns occurs per (run, segment), stored.
 
-    Exact medians keep one counter per distinct value of each group; the
-    approximate ones use a quantile sketch of bounded size.
+    One row per ``feature`` and value, in ``value`` for ``numbers`` and in ``text`` for ``texts``; nulls are left out.
+    The rows are read once, however many columns are counted.
     """
-    def med(c):
-        return (F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy) if approximate
-                else F.median(F.col(c)))
-    g = seg.groupBy("run_id", "segment").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("p").alias("mean_p"), F.min("p").alias("min_p"),
-        F.max("p").alias("max_p"),
-        F.avg("tenure").alias("mean_tenure"), med("tenure").cast("double").alias("median_tenure"),
-        F.avg("MonthlyCharges").alias("mean_monthly"), med("MonthlyCharges").alias("median_monthly"),
-        F.avg("TotalCharges").alias("mean_total"), med("TotalCharges").alias("median_total"))
+    none = F.lit(None)
+    items = ([F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"), none.cast("string").alias("text")) for c in numbers]
+             + [F.struct(F.lit(c).alias("feature"), none.cast("double").alias("value"), F.col(c).alias("text")) for c in texts])
+    checkpoint_root(seg.sparkSession)
+    return (seg.select("run_id", "segment", F.inline(F.array(*items))).filter("value is not null or text is not null")
+            .groupBy("run_id", "segment", "feature", "value", "text").agg(F.count("*").alias("n")).checkpoint())
+
+
+def describe_numbers(counts: DataFrame) -> DataFrame:
+    """Size, mean, extremes and exact median of every number column that :func:`count_values` counted."""
+    keys = ["run_id", "segment", "feature"]
+    numbers = counts.filter("value is not null")
+    stats = numbers.groupBy(*keys).agg(F.sum("n").alias("n"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+                                       F.min("value").alias("min"), F.max("value").alias("max"))
+    # Rows without a segment keep their place by a key that is never null.
+    keyed = numbers.withColumn("in_segment", F.coalesce("segment", F.lit(""))).select("run_id", "in_segment", "feature", "value", "n")
+    medians = exact_medians(keyed, ["run_id", "in_segment", "feature"]).withColumnsRenamed({"run_id": "m_run", "feature": "m_feature"})
+    return (stats.join(medians, (F.col("run_id") == F.col("m_run")) & (F.coalesce("segment", F.lit("")) == F.col("in_segment"))
+                       & (F.col("feature") == F.col("m_feature"))).select(*keys, "n", "mean", "min", "max", "median"))
+
+
+def segment_profiles(spark: SparkSession, base_dir: str, band_set: str = "default") -> DataFrame:
+    """Per (run, segment): size, share of the run, score statistics, means and exact medians."""
+    seg, _ = _segmented(spark, base_dir, band_set, PROFILE_COLUMNS)
+    numbers = describe_numbers(count_values(seg, ["p", *PROFILE_COLUMNS]))
+    of = lambda feature, what: F.max(F.when(F.col("feature") == feature, F.col(what)))
+    wide = numbers.groupBy("run_id", "segment").agg(
+        of("p", "n").alias("count"), of("p", "mean").alias("mean_p"), of("p", "min").alias("min_p"), of("p", "max").alias("max_p"),
+        *[of(c, what).alias(f"{what}_{name}") for c, name in zip(PROFILE_COLUMNS, ("tenure", "monthly", "total")) for what in ("mean", "median")])
     # Segments per run are few: this window sees a handful of rows per run.
     share = 100.0 * F.col("count") / F.sum("count").over(Window.partitionBy("run_id"))
-    return g.withColumn("percent", share).select(
+    return wide.withColumn("percent", share).select(
         "run_id", "segment", "count", "percent", "mean_p", "min_p", "max_p", "mean_tenure", "median_tenure",
         "mean_monthly", "median_monthly", "mean_total", "median_total")
 
 
-def segment_profiles(spark: SparkSession, base_dir: str, band_set: str = "default") -> DataFrame:
-    seg, _ = _segmented(spark, base_dir, band_set, PROFILE_COLUMNS)
-    return profile_segments(seg)
+def segment_feature_profiles(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None, band_set: str = "default") -> DataFrame:
+    """Each (run, segment) over chosen subscriber columns: mean and median of numbers, share of each value of texts.
+
+    ``columns`` defaults to all but the customer, the label and the extract time; an unknown name raises ``ValueError``.
+    """
+    chosen = list(PROFILED if columns is None else columns)
+    if unknown := [c for c in chosen if c not in PROFILED]:
+        raise ValueError(f"unknown columns: {unknown}")
+    seg, _ = _segmented(spark, base_dir, band_set, chosen)
+    numeric = [c for c in chosen if c in NUMBER_COLUMNS]
+    counts = count_values(seg, numeric, [c for c in chosen if c not in NUMBER_COLUMNS])
+    keys, none = ["run_id", "segment", "feature"], F.lit(None)
+    numbers = describe_numbers(counts).select(*keys, none.cast("string").alias("value"), "n", none.cast("double").alias("share"), "mean", "median")
+    texts = counts.filter("text is not null")
+    totals = texts.groupBy(*keys).agg(F.sum("n").alias("total")).withColumnsRenamed({k: f"t_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"t_{k}")) for k in keys]
+    shares = texts.join(totals, same[0] & same[1] & same[2]).select(
+        *keys, F.col("text").alias("value"), "n", (F.col("n") / F.col("total")).alias("share"), none.cast("double").alias("mean"), none.cast("double").alias("median"))
+    return numbers.unionByName(shares)
+
+
+SEGMENT_FEATURE_PROFILES_SQL = "WITH " + SCORED_ROWS_CTE + "," + _band_sql() + """,
+wide AS (SELECT seg.run_id, seg.segment, seg.tenure::DOUBLE AS tenure, seg.MonthlyCharges, seg.TotalCharges, c.SeniorCitizen::DOUBLE AS SeniorCitizen,
+                c.* EXCLUDE (customer_key, customerID, Churn, extracted_at, tenure, MonthlyCharges, TotalCharges, SeniorCitizen)
+         FROM seg JOIN current_subscribers c USING (customer_key)),
+num AS (UNPIVOT (SELECT run_id, segment, tenure, MonthlyCharges, TotalCharges, SeniorCitizen FROM wide)
+        ON tenure, MonthlyCharges, TotalCharges, SeniorCitizen INTO NAME feature VALUE v),
+txt AS (UNPIVOT (SELECT * EXCLUDE (tenure, MonthlyCharges, TotalCharges, SeniorCitizen) FROM wide)
+        ON * EXCLUDE (run_id, segment) INTO NAME feature VALUE v)
+SELECT run_id, segment, feature, NULL AS value, count(*) AS n, NULL AS share, avg(v) AS mean, quantile_cont(v, 0.5) AS median FROM num GROUP BY ALL
+UNION ALL
+SELECT run_id, segment, feature, v, count(*), count(*) / sum(count(*)) OVER (PARTITION BY run_id, segment, feature), NULL, NULL
+FROM txt GROUP BY run_id, segment, feature, v"""
 
 
 SEGMENT_PROFILES_SQL = "WITH " + SCORED_ROWS_CTE + "," + _band_sql() + """
@@ -89,8 +154,7 @@ FROM seg GROUP BY run_id, segment"""
 def approx_segment_profiles(spark: SparkSession, base_dir: str, band_set: str = "default") -> DataFrame:
     """Segment profiles with sketch medians (bounded memory per group) for very large tables."""
     seg, _ = _segmented(spark, base_dir, band_set, PROFILE_COLUMNS)
-    return profile_segments(seg, approximate=True).select(
-        "run_id", "segment", "count", "median_tenure", "median_monthly", "median_total")
+    return _approximate_profiles(seg)
 
 
 def segment_category_mix(spark: SparkSession, base_dir: str, column: str = "Contract",
