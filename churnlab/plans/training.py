@@ -118,7 +118,7 @@ def model_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, base_dir: str, model_type: str = "random_forest",
                n_trials: int = 100) -> DataFrame:
-    """Seeded random search of a forest (or boosted) model on val F1; one row per trial, best marked."""
+    """Search a forest's (or boosted model's) settings for the best val F1; one row per trial, best marked."""
     from churnlab.models.tuning import tune
     table, _ = tune(workspace(spark, base_dir), model_type, n_trials)
     return table

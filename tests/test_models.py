@@ -2,7 +2,6 @@
 
 import itertools
 import math
-from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
@@ -250,10 +249,30 @@ def test_tree_attributions_of_every_customer_add_up_to_the_saved_models_score(sp
     assert both.agg(F.max(F.abs(F.col("total") - F.col("p")))).first()[0] < 1e-9
 
 
-def test_tuning_runs_every_trial_of_the_search(spark, sf0001, monkeypatch):
-    fits = []
-    monkeypatch.setattr(tuning.T, "fit", lambda name, train, **params: fits.append(params) or MagicMock(params=params))
-    monkeypatch.setattr(tuning, "val_f1", lambda model, val: float(model.params["maxDepth"]))
-    rows = training.tune_model(spark, sf0001).collect()
-    assert len(rows) == len(fits) == 100 and {r.state for r in rows} == {"COMPLETE"}
-    assert [r.trial_number for r in rows if r.best] == [max(rows, key=lambda r: (r.value, -r.trial_number)).trial_number]
+def test_tuning_grows_the_better_trials(spark, sf0001, monkeypatch):
+    ws = workspace(spark, sf0001)
+    monkeypatch.setitem(tuning.SEARCH_SPACES, "random_forest", {**tuning.SEARCH_SPACES["random_forest"], "numTrees": ("int", 9, 12)})
+    table, model = tuning.tune(ws, n_trials=7, sizes=(2, 5))
+    rows = {r.trial_number: r for r in table.collect()}
+    assert sorted(r.size for r in rows.values())[:6] == [2, 2, 2, 2, 5, 5]
+    done = [r for r in rows.values() if r.state == "COMPLETE"]
+    assert len(rows) == 7 and len(done) == 1 and done[0].best and done[0].size == int(done[0].params["numTrees"]) == model.getNumTrees
+    assert all(0 <= r.value <= 1 and r.error is None for r in rows.values())
+
+    # A second run finds all validation scores stored and fits the best model only.
+    monkeypatch.setattr(tuning.T, "estimator", lambda *a, **k: pytest.fail("fitted again"))
+    monkeypatch.setattr(tuning.T, "fit", lambda *a, **k: model)
+    assert tuning.tune(ws, n_trials=7, sizes=(2, 5))[0].collect() == table.collect()
+
+
+def test_tuning_reports_settings_that_fail(spark, sf0001, monkeypatch):
+    trials = [{"numTrees": 3, "maxDepth": 2}, {"numTrees": 3, "maxDepth": 99}]
+    monkeypatch.setattr(tuning, "sample_params", lambda *a: trials)
+    rows = tuning.tune(workspace(spark, sf0001), n_trials=2, sizes=(2,))[0].collect()
+    assert [(r.state, r.best) for r in rows] == [("COMPLETE", True), ("FAIL", False)] and "maxDepth" in rows[1].error
+
+
+def test_votes_of_added_trees_count_by_their_number(spark):
+    scores = [(0, 1, "a", 1, 1.0), (0, 3, "a", 1, 0.2), (0, 1, "b", 1, 0.1), (0, 3, "b", 1, 0.8), (0, 4, "c", 0, 0.1)]
+    found = tuning.f1_of_trials(spark.createDataFrame(scores, "trial int, trees int, customer_key string, label int, p double"))
+    assert found == {0: pytest.approx(2 / 3)}  # a: 0.4, b: 0.625
