@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from churnlab.models import explain as X
 from churnlab.models import prepare, resample, tuning
 from churnlab.models import training as T
 from churnlab.models.calibration import apply_isotonic, fit_isotonic
@@ -276,3 +277,17 @@ def test_votes_of_added_trees_count_by_their_number(spark):
     scores = [(0, 1, "a", 1, 1.0), (0, 3, "a", 1, 0.2), (0, 1, "b", 1, 0.1), (0, 3, "b", 1, 0.8), (0, 4, "c", 0, 0.1)]
     found = tuning.f1_of_trials(spark.createDataFrame(scores, "trial int, trees int, customer_key string, label int, p double"))
     assert found == {0: pytest.approx(2 / 3)}  # a: 0.4, b: 0.625
+
+
+def test_consensus_over_given_importances(spark):
+    table = lambda values: spark.createDataFrame(list(values.items()), "feature string, importance double")
+    methods = {"one": table({"a": 4.0, "b": 2.0, "c": 2.0}), "two": table({"a": 1.0, "b": 5.0, "c": 0.0}), "none": table({"a": 0.0, "b": -1.0, "c": 0.0})}
+    got = list(map(tuple, X.consensus(methods).collect()))
+    assert got == [("a", 1.0, 0.2, None, 1.5, 2), ("b", 0.5, 1.0, None, 1.75, 2), ("c", 0.5, 0.0, None, 2.75, 2)]
+    assert list(map(tuple, X.consensus_top(X.consensus(methods), 2).collect())) == [(1, "a", True, True, 2), (2, "b", True, False, 2)]
+
+
+def test_isotonic_calibrator_is_a_step_function(spark):
+    model = fit_isotonic(spark.createDataFrame([(0.2, 0), (0.6, 1)], "p double, label int"))
+    scores = spark.createDataFrame([(p,) for p in (0.0, 0.2, 0.3, 0.59, 0.6, 1.0)], "p double")
+    assert [r.p_cal for r in apply_isotonic(model, scores).orderBy("p").collect()] == [0, 0, 0, 0, 1, 1]
