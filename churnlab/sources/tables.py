@@ -61,22 +61,28 @@ def read_subscribers(spark: SparkSession, base_dir: str, declared: bool = True)
     return reader.parquet(table_path(base_dir, "subscribers"))
 
 
+# Columns that a CSV extract may have, at most.
+WIDEST = 64
+
+
 def read_subscriber_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV extract with a header: every field as text, then typed by name.
+    """Read CSV extracts, each with a header line: every field as text, then typed by name.
 
-    Integer and double columns go through ``try_cast``, so ``" "`` or ``"NA"``
-    become NULL instead of failing the job; ``TotalCharges`` stays text for the
-    cleaning step. A missing path fails.
+    Files may order their columns differently or lack some. Quoted values may hold commas, line breaks and doubled quotes,
+    so one task reads a file whole: deliver a large extract as many files. An empty field or text is null. Numbers and
+    times that can't be parsed become null; ``TotalCharges`` stays text for the cleaning step. A missing path fails, and
+    so does a file without a header, which is known by at least two subscriber columns.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = []
-    for field in SUBSCRIBER_SCHEMA.fields:
-        if field.name not in raw.columns:
-            continue
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(c.alias(field.name))
-        else:
-            cols.append(F.expr(f"try_cast(`{field.name}` as {field.dataType.simpleString()})").alias(field.name))
-    extra = [F.col(c) for c in raw.columns if c not in SUBSCRIBER_SCHEMA.fieldNames()]
-    return raw.select(*cols, *extra)
+    fields = [f"c{i}" for i in range(WIDEST)]
+    rows = (spark.read.schema(", ".join(f"{f} string" for f in fields)).options(header=False, multiLine=True, escape='"', encoding="UTF-8").csv(path)
+            .select(F.array(*[F.nullif(F.col(f), F.lit("")) for f in fields]).alias("fields"), F.col("_metadata.file_path").alias("file")))
+    named = F.transform("fields", F.trim)
+    is_header = F.size(F.array_intersect(named, F.array(*map(F.lit, SUBSCRIBER_SCHEMA.fieldNames())))) > 1
+    headers = rows.filter(is_header).groupBy("file").agg(F.first(named).alias("header"))
+    present = {r[0] for r in headers.select(F.explode("header")).distinct().collect()} - {None}  # column names, however many files
+    header = F.expr("coalesce(header, cast(raise_error(concat('no header line in ', file)) AS array<string>))")
+    data = rows.filter(~is_header).join(F.broadcast(headers), "file", "left").select("fields", header.alias("header"))  # one row per file
+    types = {f.name: f.dataType.simpleString() for f in SUBSCRIBER_SCHEMA.fields}
+    ordered = [c for c in types if c in present] + sorted(present - types.keys())
+    value = lambda name: F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
+    return data.select(*[value(c).try_cast(types.get(c, "string")).alias(c) for c in ordered])

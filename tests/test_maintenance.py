@@ -119,6 +119,21 @@ def test_csv_extract_is_typed_by_name(spark, tmp_path):
         read_subscriber_csv(spark, str(tmp_path / "missing.csv")).count()
 
 
+def test_csv_files_as_users_write_them(spark, tmp_path):
+    from churnlab.sources.tables import read_subscriber_csv
+    # Made-up extracts: line breaks, doubled quotes and edge spaces in values, and columns in another order.
+    (tmp_path / "a.csv").write_text('customerID,PaymentMethod,tenure,note\n"A-1","Mailed ""check"",\nlate",12,x\nA-2, spaced ,x7,\n', newline="")
+    (tmp_path / "b.csv").write_text('tenure,customerID,extracted_at\r\n3,"B-1",2025-03-01T00:00:00.123456Z\r\n,"",\r\n', newline="")
+    df = read_subscriber_csv(spark, str(tmp_path))
+    assert df.columns == ["customerID", "tenure", "PaymentMethod", "extracted_at", "note"]
+    got = sorted(map(tuple, df.select("customerID", "tenure", "PaymentMethod", "note", F.unix_micros("extracted_at")).collect()), key=repr)
+    assert got == sorted([("A-1", 12, 'Mailed "check",\nlate', "x", None), ("A-2", None, " spaced ", None, None),
+                          ("B-1", 3, None, None, 1740787200123456), (None, None, None, None, None)], key=repr)
+    (tmp_path / "c.csv").write_text("1,2\n")
+    with pytest.raises(Exception, match="no header line"):
+        read_subscriber_csv(spark, str(tmp_path)).collect()
+
+
 def test_split_round_trip_as_csv(spark, sf001, tmp_path):
     from churnlab.models.workspace import workspace
     ws = workspace(spark, sf001)
