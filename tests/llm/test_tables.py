@@ -34,6 +34,39 @@ def test_repeated_rows_and_null_ids_share_a_verdict(spark):
     assert got == sorted([(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True)], key=repr)
 
 
+def test_texts_that_share_a_hash_stay_apart(spark, odd_docs):
+    lengths = lambda text: F.shiftleft(F.length(text).cast("long"), 58)  # equal for all texts of one length
+    for frequent in (2, 1000):
+        found = exact_dedup.find_exact_duplicates(odd_docs, hashed=lengths, capacity=1, frequent=frequent)
+        same_rows(found, exact_dedup.EXACT_DUPLICATES_SQL, documents=odd_docs)
+
+
+def test_documents_meet_only_texts_of_their_own_bucket(spark, odd_docs):
+    rows = odd_docs.select("text", F.xxhash64("text").alias("key"))
+    common, frequent = exact_dedup.assign_buckets(rows, capacity=2, frequent=100)
+    assert {r.text for r in frequent.collect()} == {"hot"}
+    owners = (common.withColumn("task", F.spark_partition_id()).groupBy("bucket")
+              .agg(F.countDistinct("task").alias("tasks"), F.countDistinct("key").alias("n")).collect())
+    assert len(owners) > 1 and all(o.tasks == 1 and o.n <= 2 for o in owners)
+
+
+def test_dropping_copies_judges_rows_by_their_texts(spark):
+    rows = [(1, "a", "x", "k"), (1, "b", "x", "k"), (2, "a", "y", "k"), (5, "c", "z", None), (5, "c", "z", None),
+            (None, "d", "x", "k"), (None, "d", "x", "k"), (7, None, "x", "k"), (6, "", "x", "k")]
+    docs = spark.createDataFrame(rows, DOCS)
+    for frequent in (1, 1000):
+        kept = exact_dedup.drop_exact_duplicates(docs, frequent=frequent)
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+            [(1, "b", "x", "k"), (2, "a", "y", "k"), (5, "c", "z", None), (None, "d", "x", "k"), (7, None, "x", "k")], key=repr)
+    assert exact_dedup.drop_exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_archives_on_object_storage_use_the_scheme_arrow_knows():
+    assert warc.arrow_uri("s3a://bucket/a") == "s3://bucket/a"
+    assert warc.arrow_uri("hdfs://host/a") == "hdfs://host/a" and warc.arrow_uri("/a/s3a") == "/a/s3a"
+
+
 def test_directory_splits_only_overfull_buckets(spark):
     # 64 keys whose first bits are 0, and one key with first bit 1.
     keys = spark.createDataFrame([(i << 52,) for i in range(64)] + [(-1,)], "key long")
