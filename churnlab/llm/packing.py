@@ -91,10 +91,10 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> D
     ship_package(docs.sparkSession)
     longest = max(capacities)
     pieces = saved(
-        docs.select("doc_id", word_count(F.col("text")).alias("words"))
+        docs.select("doc_id", word_count(F.col("text")).alias("words"), F.monotonically_increasing_id().alias("row"))
         .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("words") - 1, F.lit(0)),
                                                   F.lit(longest).cast("long"))))
-        .select("doc_id", "start", F.least(F.col("words") - F.col("start"), F.lit(longest)).alias("length")),
+        .select("row", "doc_id", "start", F.least(F.col("words") - F.col("start"), F.lit(longest)).alias("length")),
         "packing-pieces")
     groups = pieces.count() // GROUP_PIECES + 1
 
@@ -105,7 +105,8 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> D
                          "sequence_id": rows["group"].to_numpy() * (1 << 32) + sequence, "position": offset,
                          "capacity": capacity[sequence]})
 
-    return (pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    # Stored row numbers spread repeated rows, and rows without an id, like all others.
+    return (pieces.withColumn("group", F.pmod(F.xxhash64("row", "start"), F.lit(groups))).drop("row")
             .groupBy("group").applyInArrow(pack_group, "doc_id long, start long, length long, sequence_id long, "
                                                         "position long, capacity long"))
 

@@ -76,6 +76,15 @@ def test_packing_keeps_every_word_once(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    docs = spark.createDataFrame([(None, "w w w")] * 2_000, "doc_id long, text string")
+    groups = defaultdict(int)
+    for p in packing.pack_documents(docs).collect():
+        groups[p.sequence_id >> 32] += 1
+    assert sum(groups.values()) == 2_000 and len(groups) == 21 and max(groups.values()) < 200
+
+
 def test_costs_choose_the_sequence_length():
     lengths = np.full(64, 256)
     per_slot = packing.pack_lengths(lengths)[2]
