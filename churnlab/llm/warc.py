@@ -77,6 +77,12 @@ def parse_record(member: bytes) -> dict:
             "payload": payload if kind == "response" else None}
 
 
+def arrow_uri(folder: str) -> str:
+    """``folder`` with the scheme that Arrow knows where Spark's name for the same storage differs."""
+    scheme, mark, rest = folder.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else folder
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record per row of ``pages`` below ``folder`` and return their index.
 
@@ -96,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_uri(folder))
         name = f"{uuid.uuid4().hex}.warc.gz"
         out, at = None, 0
         for batch in batches:
@@ -144,7 +150,7 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataF
                         ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             places: dict[str, list[tuple[int, int]]] = {}
             for file, offset, length in zip(*(batch.column(n).to_pylist() for n in ("file", "offset", "length"))):
