@@ -11,6 +11,8 @@ line of a longer text.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,11 @@ COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright|\(c\)|©)(?=[^\n]*(?:\d{4}|<y
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the canonical form of a text; null where no letter or digit is left."""
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    plain = F.regexp_replace(plain, ANNOUNCED, "licensed under ")
+    # Each pattern needs one of a few words, which most texts lack and a plain search rules out sooner.
+    replaced = lambda found, words, pattern, other: F.when(
+        reduce(or_, (F.contains(found, F.lit(word)) for word in words)), F.regexp_replace(found, pattern, other)).otherwise(found)
+    plain = replaced(F.lower(text), ("copyright", "(c)", "©", "all rights reserved"), COPYRIGHT_LINE, "")
+    plain = replaced(plain, ("licen", " under "), ANNOUNCED, "licensed under ")
     for other, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(other), F.lit(usual))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
