@@ -41,13 +41,14 @@ def test_texts_that_share_a_hash_stay_apart(spark, odd_docs):
         same_rows(found, exact_dedup.EXACT_DUPLICATES_SQL, documents=odd_docs)
 
 
-def test_documents_meet_only_texts_of_their_own_bucket(spark, odd_docs):
-    rows = odd_docs.select("text", F.xxhash64("text").alias("key"))
-    common, frequent = exact_dedup.assign_buckets(rows, capacity=2, frequent=100)
+def test_documents_meet_only_texts_of_their_own_bucket(spark):
+    texts = [(f"text {i % 250}",) for i in range(500)] + [("hot",)] * 300
+    rows = spark.createDataFrame(texts, "text string").withColumn("key", F.xxhash64("text"))
+    common, frequent = exact_dedup.assign_buckets(rows, capacity=50, frequent=100)
     assert {r.text for r in frequent.collect()} == {"hot"}
     owners = (common.withColumn("task", F.spark_partition_id()).groupBy("bucket")
               .agg(F.countDistinct("task").alias("tasks"), F.countDistinct("key").alias("n")).collect())
-    assert len(owners) > 1 and all(o.tasks == 1 and o.n <= 2 for o in owners)
+    assert len(owners) > 1 and all(o.tasks == 1 and o.n <= 50 for o in owners)
 
 
 def test_dropping_copies_judges_rows_by_their_texts(spark):
