@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from churnlab.operators import upsert
 from churnlab.plans import maintenance, modeling, runs, subscribers
 from churnlab.sources.tables import SUBSCRIBER_SCHEMA
 
@@ -42,6 +43,25 @@ def test_upserts_commute_and_reapply_is_a_no_op(spark, tmp_path):
     assert _table(again) == _table(t1)
 
 
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = str(tmp_path / "t")
+    maintenance.apply_extract(spark, table, _extract(spark, [(f"SUB-{i}", 1, "One year", "No", D1) for i in range(200)]), "a")
+    before = set(upsert.read_current(spark, table).inputFiles())
+    after = maintenance.apply_extract(spark, table, _extract(spark, [("SUB-7", 2, "One year", "Yes", D2)]), "b")
+    kept = before & set(after.inputFiles())
+    assert len(before - kept) == 1 and len(set(after.inputFiles()) - kept) == 1 and len(kept) > 10
+    assert after.count() == 200 and [r.tenure for r in after.filter("customer_key = 'SUB-7'").collect()] == [2]
+
+
+def test_an_empty_first_batch_makes_an_empty_table(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert upsert.read_current(spark, table) is None
+    assert maintenance.apply_extract(spark, table, _extract(spark, []), "none").count() == 0
+    assert upsert.is_applied(spark, table, "none") and not upsert.is_applied(spark, table, "a")
+    full = maintenance.apply_extract(spark, table, _extract(spark, [("SUB-1", 1, "One year", "No", D1)]), "a")
+    assert _table(full) == [("SUB-1", 1, "One year", "No", 1)]
+
+
 def test_ingest_fails_on_missing_path(spark, tmp_path):
     with pytest.raises(AnalysisException):
         maintenance.ingest_subscribers(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
