@@ -4,11 +4,11 @@ Exact search in a few dozen dimensions compares nearly every pair, even with
 pivot pruning, so neighbours are found approximately in two phases:
 
 1. Seed candidates: points are projected on a few seeded random directions,
-   cut into ranges of roughly equal size, and each point takes the
-   ``window`` points before and after it in projected order.
+   and each point takes the ``window`` points before and after it in
+   projected order.
 2. NN-Descent (Dong, Moses and Li, 2011): each round a point's candidates are
    its current neighbours, the neighbours of its nearest ``hop`` neighbours
-   and the points that list it as a neighbour; exact distances keep the
+   and the nearest points that list it as a neighbour; exact distances keep the
    best ``pool``. A few rounds reach near-exact neighbour lists.
 
 Every round is a pair of equi-joins over at most points x (2 pool + hop^2) rows,
@@ -20,7 +20,6 @@ order key.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,25 +35,28 @@ def squared_distance(a: F.Column, b: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _seed_pairs(pts: DataFrame, n: int, directions: int, window: int, rows_per_range: int, seed: int) -> DataFrame:
+def _seed_pairs(pts: DataFrame, directions: int, window: int, rows_per_range: int, seed: int) -> DataFrame:
+    """Each point with the ``window`` points before and after it along every direction.
+
+    Points are numbered in projected order and cut into ranges of ``rows_per_range``.
+    Each range also gets the ``window`` points on either side, so the cuts lose no pair.
+    """
     dims = len(pts.select("_x").first()[0])
     dirs = np.random.default_rng(seed).standard_normal((directions, dims))
     projected = pts.select("_id", F.posexplode(F.array(*[_dot(F.col("_x"), d) for d in dirs])).alias("_l", "_proj"))
-    n_ranges = max(1, min(4096, n // rows_per_range))
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        cuts = projected.groupBy("_l").agg(F.percentile_approx("_proj", probs, 10000).alias("_cuts")).collect()
-        ranged = None
-        for row in cuts:
-            splits = sorted(set(row["_cuts"]))
-            b = Bucketizer(splits=[-float("inf")] + splits + [float("inf")], inputCol="_proj", outputCol="_range")
-            part = b.transform(projected.filter(F.col("_l") == row["_l"]))
-            ranged = part if ranged is None else ranged.unionByName(part)
-    else:
-        ranged = projected.withColumn("_range", F.lit(0.0))
-    w = Window.partitionBy("_l", "_range").orderBy("_proj", "_id").rowsBetween(-window, window)
-    cands = ranged.select("_id", F.collect_list("_id").over(w).alias("_c"))
-    return cands.select("_id", F.explode("_c").alias("_nb"))
+    # Stored, as the partition numbers must stay what they were.
+    sliced = projected.repartitionByRange("_l", "_proj", "_id").withColumn("_slice", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("_l").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("_l", "_slice").count().select(
+        "_l", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_l", "_slice").orderBy("_proj", "_id"))
+    placed = sliced.withColumn("_in", inside).join(offsets, ["_l", "_slice"]).select(
+        "_id", "_l", (F.col("_before") + F.col("_in") - 1).alias("_at"))
+    range_of = lambda at: F.floor(at / rows_per_range)
+    ranged = placed.withColumn("_range", F.explode(F.sequence(range_of(F.col("_at") - window), range_of(F.col("_at") + window))))
+    w = Window.partitionBy("_l", "_range").orderBy("_at").rowsBetween(-window, window)
+    return (ranged.select("_id", "_range", "_at", F.collect_list("_id").over(w).alias("_c"))
+            .filter(F.col("_range") == range_of(F.col("_at"))).select("_id", F.explode("_c").alias("_nb")))
 
 
 def _best(pairs: DataFrame, pts: DataFrame, pool: int) -> DataFrame:
@@ -83,15 +85,17 @@ def approx_knn(points: DataFrame, id_col: str, vec_col: str, k: int, order_col:
     checkpoint_root(points.sparkSession)
     pts = points.select(F.col(id_col).alias("_id"), F.col(order_col).alias("_ord"),
                         F.col(vec_col).alias("_x")).persist()
-    n = pts.count()
-    nb = _best(_seed_pairs(pts, n, directions, window, rows_per_range, seed), pts, pool).select(
+    nb = _best(_seed_pairs(pts, directions, window, rows_per_range, seed), pts, pool).select(
         "_id", "_nb", "dist", "nb_rank").checkpoint()
     for _ in range(rounds):
         edges = nb.select("_id", "_nb")
         near = nb.filter(F.col("nb_rank") <= hop).select("_id", "_nb")
         two_hop = near.alias("a").join(near.alias("b"), F.col("a._nb") == F.col("b._id")).select(
             F.col("a._id").alias("_id"), F.col("b._nb").alias("_nb"))
-        reverse = edges.select(F.col("_nb").alias("_id"), F.col("_id").alias("_nb"))
+        # A point in the middle of a crowd is listed by very many; the nearest of them are enough.
+        listed = Window.partitionBy("_nb").orderBy("dist", "_id")
+        reverse = (nb.withColumn("_n", F.row_number().over(listed)).filter(F.col("_n") <= 2 * pool)
+                   .select(F.col("_nb").alias("_id"), F.col("_id").alias("_nb")))
         nb = _best(edges.unionByName(two_hop).unionByName(reverse), pts, pool).select(
             "_id", "_nb", "dist", "nb_rank").checkpoint()
     pts.unpersist()

@@ -15,6 +15,7 @@ from churnlab.models.calibration import apply_isotonic, fit_isotonic
 from churnlab.models.treeshap import FlatTree, tree_shap
 from churnlab.models.workspace import workspace
 from churnlab.operators import ranking
+from churnlab.operators import neighbors
 from churnlab.operators.neighbors import approx_knn, squared_distance
 from churnlab.operators.sampling import hash_rank
 from churnlab.plans import explain
@@ -104,6 +105,20 @@ def test_neighbours_match_brute_force(spark, ws):
     assert bad <= 0.05
 
 
+def test_cutting_the_seed_search_loses_no_pair(spark):
+    rng = np.random.default_rng(5)
+    pts = spark.createDataFrame([(i, [float(v) for v in rng.normal(size=3)]) for i in range(300)], "_id int, _x array<double>")
+    pairs = [set(map(tuple, neighbors._seed_pairs(pts, 2, 4, size, 0).collect())) for size in (3, 40, 10_000)]
+    assert pairs[0] == pairs[1] == pairs[2] and len(pairs[0]) > 300 * 8
+
+
+def test_tomek_links_are_removed(spark):
+    # Made-up points: a lone pair of opposite labels, a pair of equal ones, and a one-sided nearest neighbour.
+    rows = [("a", 0.0, [0.0]), ("b", 1.0, [1.0]), ("c", 1.0, [50.0]), ("d", 1.0, [51.0]), ("e", 0.0, [53.0]), ("f", 0.0, [90.0]), ("g", 0.0, [92.0])]
+    points = spark.createDataFrame(rows, "row_id string, label double, features array<double>")
+    assert {r.row_id for r in resample.remove_tomek_links(points).collect()} == {"c", "d", "e", "f", "g"}
+
+
 def test_smote_balances_and_interpolates(spark):
     # Two made-up clusters of points, few positives.
     rng = np.random.default_rng(3)
