@@ -8,13 +8,12 @@ single scoring run can hold a third of all rows. Instead:
 1. aggregate rows to ``(group, p) -> pos, neg`` (partial, map-side) and
    checkpoint that small table, so the steps below read it instead of
    recomputing the scored rows,
-2. cut scores in [0, 1] into ``buckets`` equal ranges and total each bucket,
-3. turn bucket totals into offsets with a window over at most ``buckets``
-   rows per group,
-4. finish the prefix sum with a window inside each ``(group, bucket)``.
+2. cut that table, ordered by group and score, into ranges with equally many
+   rows, however crowded the scores are, and total each range,
+3. turn range totals into offsets with a window over one row per range,
+4. finish the prefix sum with a window inside each ``(group, range)``.
 
-Step 4 is spread over groups x buckets tasks, and only distinct scores
-(never rows) reach any window.
+Only distinct scores (never rows) reach any window.
 """
 
 from __future__ import annotations
@@ -26,8 +25,6 @@ from pyspark.sql import functions as F
 
 from churnlab.session import checkpoint_root
 
-DEFAULT_BUCKETS = 1024
-
 
 def score_counts(scored: DataFrame, groups: Sequence[str], score: str = "p",
                  label: str = "label", materialize: bool = True) -> DataFrame:
@@ -58,17 +55,25 @@ def as_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     return df if is_counts(df) else score_counts(df, groups)
 
 
-def score_cumulatives(scored: DataFrame, groups: Sequence[str], score: str = "p",
-                      label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def score_ranges(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Score counts with ``_b``, the number of their range; numbers rise with group and score.
+
+    The ranges come from a sample of the table, one per shuffle partition or
+    fewer, and are stored, as every later step must see the same ones.
+    """
+    checkpoint_root(counts.sparkSession)
+    return counts.repartitionByRange(*groups, "p").withColumn("_b", F.spark_partition_id()).checkpoint()
+
+
+def score_cumulatives(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per (groups, distinct score): pos, neg, n_pos, n_neg (group totals), pos_ge, neg_ge, neg_lt.
 
     ``pos_ge`` counts positives scoring at or above the score, ``neg_lt``
-    negatives scoring strictly below it. Scores must lie in [0, 1].
+    negatives scoring strictly below it.
     """
     g = list(groups)
     score = "p"
-    counts = as_counts(scored, g).withColumn(
-        "_b", F.least(F.floor(F.col(score) * buckets), F.lit(buckets - 1)).cast("int"))
+    counts = score_ranges(as_counts(scored, g), g)
     totals = counts.groupBy(*g, "_b").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     wb = Window.partitionBy(*g).orderBy("_b")
     wall = Window.partitionBy(*g)
@@ -93,20 +98,18 @@ def score_cumulatives(scored: DataFrame, groups: Sequence[str], score: str = "p"
         neg_lt.alias("neg_lt"))
 
 
-def roc_auc(scored: DataFrame, groups: Sequence[str], score: str = "p", label: str = "label",
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def roc_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half; NULL with a single class."""
-    cum = score_cumulatives(scored, groups, score, label, buckets)
+    cum = score_cumulatives(scored, groups)
     auc = F.sum(F.col("pos") * (F.col("neg_lt") + F.col("neg") / 2.0)) / (F.first("n_pos") * F.first("n_neg"))
     return (cum.groupBy(*groups)
             .agg(auc.alias("_auc"), F.first("n_pos").alias("_P"), F.first("n_neg").alias("_N"))
             .select(*groups, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_auc")).alias("roc_auc")))
 
 
-def average_precision(scored: DataFrame, groups: Sequence[str], score: str = "p",
-                      label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def average_precision(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Step-wise average precision over distinct scores; NULL without positives."""
-    cum = score_cumulatives(scored, groups, score, label, buckets)
+    cum = score_cumulatives(scored, groups)
     term = (F.col("pos") / F.col("n_pos")) * (F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge")))
     return (cum.groupBy(*groups)
             .agg(F.sum(F.when(F.col("pos") > 0, term).otherwise(F.lit(0.0))).alias("_ap"),

@@ -1,5 +1,7 @@
 """Physical-plan properties that keep the jobs scalable."""
 
+from pyspark.sql import functions as F
+
 from churnlab.plans import evaluation, segments, subscribers
 
 
@@ -41,3 +43,18 @@ def test_simple_metrics_aggregate_scored_rows_directly(spark, sf001):
     for job in [evaluation.log_loss, evaluation.calibration_curve, evaluation.calibration_assessment]:
         plan = _plan(job(spark, sf001))
         assert "score_log" in plan and "ExistingRDD" not in plan, job.__name__
+
+
+def test_crowded_scores_fill_no_single_range(spark):
+    from churnlab.operators import ranking
+    rows = spark.range(20_000).select(F.lit("r").alias("run_id"), (F.lit(0.5) + F.col("id") * 5e-8).alias("p"),
+                                      (F.col("id") % 2).alias("pos"), ((F.col("id") + 1) % 2).alias("neg"))
+    # Small tables would be read by one task; here each range keeps its own.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in ranking.score_ranges(rows, ["run_id"]).groupBy("run_id", "_b").count().collect()]
+        auc = ranking.roc_auc(rows, ["run_id"]).first()["roc_auc"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) >= 8 and max(sizes) < 20_000 / 4
+    assert abs(auc - 0.50005) < 1e-12  # each positive beats one more negative than the one before it
