@@ -306,3 +306,22 @@ def test_isotonic_calibrator_is_a_step_function(spark):
     model = fit_isotonic(spark.createDataFrame([(0.2, 0), (0.6, 1)], "p double, label int"))
     scores = spark.createDataFrame([(p,) for p in (0.0, 0.2, 0.3, 0.59, 0.6, 1.0)], "p double")
     assert [r.p_cal for r in apply_isotonic(model, scores).orderBy("p").collect()] == [0, 0, 0, 0, 1, 1]
+
+
+def test_fits_run_side_by_side():
+    from threading import Barrier
+    together = Barrier(4, timeout=30)  # opens once four items are at work
+    assert T.side_by_side(lambda i: (together.wait(), i)[1], range(4)) == [0, 1, 2, 3]
+
+
+def test_boosting_of_few_rows_takes_one_task_a_step(spark, monkeypatch):
+    seen = []
+
+    class Recorder:
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(T, "estimator", lambda *args, **kwargs: Recorder())
+    rows = spark.range(0, 1000, 1, 8).select(F.col("id").alias("vec"), (F.col("id") % 2).alias("label"))
+    T.fit("boosted_trees", rows)
+    assert seen == [1]
