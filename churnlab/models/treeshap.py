@@ -1,12 +1,11 @@
 """Exact path-dependent TreeSHAP for MLlib tree ensembles.
 
-Implements Algorithm 2 of Lundberg, Erion and Lee, "Consistent
-Individualized Feature Attribution for Tree Ensembles" (2018). The recursion
-over a tree's nodes is the same for every row: only whether a child lies on
-the row's own path (the "one" fraction) depends on the row. So each path
-entry holds a vector over a batch of rows and every extend/unwind step is one
-numpy operation for the whole batch; ``mapInPandas`` runs it on each Arrow
-batch of every partition, with the flattened trees shipped in the closure.
+Computes the attributions of Lundberg, Erion and Lee, "Consistent
+Individualized Feature Attribution for Tree Ensembles" (2018). What a leaf adds
+to a row depends only on which features' conditions on the leaf's path the row
+meets. So the values are worked out once per leaf and pattern of met conditions, and rows
+look theirs up; ``mapInPandas`` runs it on each Arrow batch of every
+partition, with the flattened trees shipped in the closure.
 
 Trees are read from the model's saved node table (``data/`` of a saved
 model): node id, prediction, impurity statistics (cover), children and the
@@ -15,6 +14,7 @@ split threshold.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,79 +87,66 @@ def load_trees(spark: SparkSession, model_path: str, kind: str) -> list[FlatTree
     return trees
 
 
-def _extend(d, z, o, w, pz, po, pi):
-    """Append (pi, pz, po) to the path; w is a list of per-row weight vectors."""
-    n_len = len(d)
-    d, z, o = d + [pi], z + [pz], o + [po]
-    w = [x.copy() for x in w] + [np.ones_like(po) if n_len == 0 else np.zeros_like(po)]
-    for i in range(n_len - 1, -1, -1):
-        w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (n_len + 1)
-        w[i] = pz * w[i] * (n_len - i) / (n_len + 1)
-    return d, z, o, w
-
-
-def _unwound_sum(z, o, w, i):
-    """Sum of path weights with entry ``i`` removed (per row)."""
-    ln = len(w) - 1
-    total = np.zeros_like(w[0])
-    nxt = w[ln].copy()
-    oi, zi = o[i], z[i]
-    nonzero = oi != 0
-    safe_o = np.where(nonzero, oi, 1.0)
-    for j in range(ln - 1, -1, -1):
-        t_nz = nxt * (ln + 1) / ((j + 1) * safe_o)
-        t_z = (w[j] * (ln + 1) / (zi * (ln - j))) if zi != 0 else np.zeros_like(w[j])
-        tmp = np.where(nonzero, t_nz, t_z)
-        total += tmp
-        nxt = np.where(nonzero, w[j] - tmp * zi * (ln - j) / (ln + 1), nxt)
-    return total
-
-
-def _unwind(d, z, o, w, i):
-    ln = len(w) - 1
-    nxt = w[ln].copy()
-    oi, zi = o[i], z[i]
-    nonzero = oi != 0
-    safe_o = np.where(nonzero, oi, 1.0)
-    w2 = [x.copy() for x in w[:ln]]
-    for j in range(ln - 1, -1, -1):
-        t_nz = nxt * (ln + 1) / ((j + 1) * safe_o)
-        t_z = (w[j] * (ln + 1) / (zi * (ln - j))) if zi != 0 else np.zeros_like(w[j])
-        new = np.where(nonzero, t_nz, t_z)
-        nxt = np.where(nonzero, w[j] - new * zi * (ln - j) / (ln + 1), nxt)
-        w2[j] = new
-    d2 = d[:i] + d[i + 1:]
-    z2 = z[:i] + z[i + 1:]
-    o2 = o[:i] + o[i + 1:]
-    return d2, z2, o2, w2
+def _leaves(tree: FlatTree):
+    """Each leaf with its path: feature -> (share of rows that go along by cover, [(threshold, goes left)])."""
+    stack = [(0, {})]
+    while stack:
+        node, path = stack.pop()
+        if tree.left[node] < 0:
+            yield node, path
+            continue
+        f = int(tree.feature[node])
+        share, tests = path.get(f, (1.0, []))
+        for child, left in ((tree.left[node], True), (tree.right[node], False)):
+            stack.append((child, {**path, f: (share * tree.cover[child] / tree.cover[node], [*tests, (tree.threshold[node], left)])}))
+
+
+def _leaf_phi(held: np.ndarray, shares: np.ndarray, value: float) -> np.ndarray:
+    """Shapley values (patterns x features) of one leaf, where ``held`` says which features' conditions hold.
+
+    A set S of known features gives the leaf the weight prod(held in S) * prod(shares outside S). Products over all
+    sets of one size are the coefficients of a polynomial, one factor per feature.
+    """
+    m = len(shares)
+    phi = np.empty(held.shape)
+    weights = [1.0 / (m * math.comb(m - 1, size)) for size in range(m)]
+    for i in range(m):
+        sums = np.zeros((len(held), m))
+        sums[:, 0] = 1.0
+        for j in range(m):
+            if j != i:
+                grown = sums * shares[j]
+                grown[:, 1:] += sums[:, :-1] * held[:, j, None]
+                sums = grown
+        phi[:, i] = value * (held[:, i] - shares[i]) * (sums @ weights)
+    return phi
 
 
 def tree_shap(tree: FlatTree, x: np.ndarray, n_features: int) -> np.ndarray:
     """Attributions (rows x features) of one tree's output for the rows of ``x``."""
-    rows = x.shape[0]
-    phi = np.zeros((rows, n_features))
-
-    def recurse(j, d, z, o, w, pz, po, pi):
-        d, z, o, w = _extend(d, z, o, w, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(d)):
-                s = _unwound_sum(z, o, w, i)
-                phi[:, d[i]] += s * (o[i] - z[i]) * tree.value[j]
-            return
-        f = tree.feature[j]
-        goes_left = x[:, f] <= tree.threshold[j]
-        a, b = tree.left[j], tree.right[j]
-        iz, io = 1.0, np.ones(rows)
-        k = next((idx for idx in range(1, len(d)) if d[idx] == f), None)
-        if k is not None:
-            iz, io = z[k], o[k]
-            d, z, o, w = _unwind(d, z, o, w, k)
-        rj = tree.cover[j]
-        recurse(a, d, z, o, w, iz * tree.cover[a] / rj, np.where(goes_left, io, 0.0), f)
-        recurse(b, d, z, o, w, iz * tree.cover[b] / rj, np.where(goes_left, 0.0, io), f)
-
-    recurse(0, [], [], [], [], 1.0, np.ones(rows), -1)
-    return phi
+    phi = np.zeros((n_features, x.shape[0]))
+    columns = np.ascontiguousarray(x.T)
+    for leaf, path in _leaves(tree):
+        if not path:
+            continue
+        features = list(path)
+        shares = np.array([path[f][0] for f in features])
+        pattern = np.zeros(x.shape[0], dtype=np.int64)
+        for i, f in enumerate(features):
+            holds = np.ones(x.shape[0], dtype=bool)
+            for threshold, left in path[f][1]:
+                holds &= (columns[f] <= threshold) == left
+            pattern |= holds.astype(np.int64) << i
+        # Rows of one pattern get the same values, and there are few patterns.
+        if 1 << len(features) <= x.shape[0]:
+            patterns, place = np.arange(1 << len(features)), pattern
+        else:
+            patterns, place = np.unique(pattern, return_inverse=True)
+        held = (patterns[:, None] >> np.arange(len(features)) & 1).astype(float)
+        values = _leaf_phi(held, shares, tree.value[leaf])
+        for i, f in enumerate(features):
+            phi[f] += values[:, i][place]
+    return phi.T
 
 
 def ensemble_shap(trees: list[FlatTree], x: np.ndarray, n_features: int, scale: float) -> tuple[np.ndarray, float]:
@@ -183,8 +170,9 @@ def attribute(rows: DataFrame, trees: list[FlatTree], features: list[str], scale
                 continue
             x = np.vstack(pdf["x"].to_numpy()).astype(float)
             phi, base = ensemble_shap(trees, x, n_feat, scale)
-            keys = np.repeat(pdf["customer_key"].to_numpy(), n_feat)
-            yield pd.DataFrame({"customer_key": keys, "feature": np.tile(np.array(features, dtype=object), len(pdf)),
-                                "value": x.reshape(-1), "phi": phi.reshape(-1), "base_value": base})
+            yield pd.DataFrame({"customer_key": pdf["customer_key"], "x": pdf["x"], "phi": list(phi), "base_value": base})
 
-    return rows.mapInPandas(run, "customer_key string, feature string, value double, phi double, base_value double")
+    # One row per customer leaves Python; Spark adds the names and makes a row per feature.
+    wide = rows.mapInPandas(run, "customer_key string, x array<double>, phi array<double>, base_value double")
+    items = F.arrays_zip(F.array(*[F.lit(f) for f in features]).alias("feature"), F.col("x").alias("value"), F.col("phi"))
+    return wide.select("customer_key", F.inline(items), "base_value")

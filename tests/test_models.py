@@ -325,3 +325,17 @@ def test_boosting_of_few_rows_takes_one_task_a_step(spark, monkeypatch):
     rows = spark.range(0, 1000, 1, 8).select(F.col("id").alias("vec"), (F.col("id") % 2).alias("label"))
     T.fit("boosted_trees", rows)
     assert seen == [1]
+
+
+def test_tree_attributions_are_worked_out_once_per_pattern(monkeypatch):
+    from churnlab.models import treeshap
+    sizes, leaf_phi = [], treeshap._leaf_phi
+    monkeypatch.setattr(treeshap, "_leaf_phi", lambda held, *rest: (sizes.append(len(held)), leaf_phi(held, *rest))[1])
+    # Feature 0 splits at 0, its right side by feature 1 at 0.
+    tree = FlatTree(np.array([1, -1, 3, -1, -1]), np.array([2, -1, 4, -1, -1]), np.array([0, 0, 1, 0, 0]), np.zeros(5),
+                    np.array([0.0, 1.0, 0.0, 2.0, 5.0]), np.array([10.0, 4.0, 6.0, 3.0, 3.0]), 1.0)
+    x = np.random.default_rng(3).normal(size=(5000, 2))
+    phi = tree_shap(tree, x, 2)
+    output = np.where(x[:, 0] <= 0, 1.0, np.where(x[:, 1] <= 0, 2.0, 5.0))
+    assert np.abs(phi.sum(axis=1) - (output - tree.expected())).max() < 1e-12
+    assert max(sizes) <= 4
