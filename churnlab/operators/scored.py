@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from churnlab.functions.cleaning import churn_flag, clean_monthly_charges, customer_key, impute_total_charges
 from churnlab.operators.current import current_rows
 from churnlab.operators.skew import PART_ROWS, copy_to_parts, heavy_keys, spread
-from churnlab.sources.tables import read_subscribers, read_table
+from churnlab.sources.fs import fingerprint, size
+from churnlab.sources.tables import read_subscribers, read_table, table_path
 
 SCORE_COLUMNS = ["score_id", "customer_id", "run_id", "scored_at", "ingested_at", "churn_probability"]
 
@@ -49,33 +50,45 @@ def _subscriber_side(subscribers: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 _HEAVY: dict = {}
+# Bytes of the stored score log, about half a million events, that one task deduplicates and joins in memory.
+TASK_BYTES = 16 << 20
 
 
-def heavy_customers(spark: SparkSession, base_dir: str, part_rows: int = PART_ROWS) -> DataFrame:
-    """Customers of the score log that are cut into parts (``customer_key``, ``parts``), found once per input version.
+def join_tasks(spark: SparkSession, base_dir: str) -> int | None:
+    """Tasks for the scored join, so that a task's share stays the same as the log grows; None where the session's number is enough."""
+    tasks = size(spark, table_path(base_dir, "score_log")) // TASK_BYTES
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def heavy_customers(spark: SparkSession, base_dir: str, part_rows: int = PART_ROWS) -> DataFrame | None:
+    """Customers of the score log that are cut into parts (``customer_key``, ``parts``), found once per input version; None without any.
 
     One pass over a single column with map-side counting; the result's size is
     bounded (see :mod:`churnlab.operators.skew`).
     """
-    from churnlab.sources.fs import fingerprint
-    from churnlab.sources.tables import table_path
     path = table_path(base_dir, "score_log")
     tag = (path, fingerprint(spark, path), part_rows)
     if tag not in _HEAVY:
         keyed = read_scores(spark, base_dir).select(customer_key("customer_id").alias("customer_key"))
         _HEAVY[tag] = [tuple(r) for r in heavy_keys(keyed, "customer_key", part_rows).collect()]
-    return spark.createDataFrame(_HEAVY[tag], "customer_key string, parts long")
+    return spark.createDataFrame(_HEAVY[tag], "customer_key string, parts long") if _HEAVY[tag] else None
 
 
-def join_scores(scores: DataFrame, labelled: DataFrame, heavy: DataFrame) -> DataFrame:
+def join_scores(scores: DataFrame, labelled: DataFrame, heavy: DataFrame | None, tasks: int | None = None) -> DataFrame:
     """Deduplicate score events by ``score_id`` and join them to one labelled row per customer key.
 
     Copies of an event are identical rows, so the dedup is a ``distinct``
     (a hash aggregate on the row). One shuffle by customer key and part
-    serves both the dedup and the join; copies share a part.
+    serves both the dedup and the join; copies share a part. Without heavy
+    customers it also serves later grouping by customer. ``tasks`` is the
+    number of its partitions, by default the session's.
     """
-    keyed = spread(scores.withColumn("customer_key", customer_key("customer_id")), "customer_key", heavy, F.col("score_id"))
-    return (keyed.repartition("customer_key", "part").distinct()
+    keyed = scores.withColumn("customer_key", customer_key("customer_id"))
+    number = [tasks] if tasks else []
+    if heavy is None:
+        return keyed.repartition(*number, "customer_key").distinct().join(labelled, "customer_key")
+    keyed = spread(keyed, "customer_key", heavy, F.col("score_id"))
+    return (keyed.repartition(*number, "customer_key", "part").distinct()
             .join(copy_to_parts(labelled, "customer_key", heavy), ["customer_key", "part"]).drop("part"))
 
 
@@ -91,7 +104,7 @@ def scored_rows(spark: SparkSession, base_dir: str, subscriber_columns: Sequence
               .select("score_id", "customer_id", "run_id", "scored_at",
                       F.col("churn_probability").alias("p")))
     labelled = _subscriber_side(read_subscribers(spark, base_dir), list(subscriber_columns))
-    joined = join_scores(scores, labelled, heavy_customers(spark, base_dir, part_rows))
+    joined = join_scores(scores, labelled, heavy_customers(spark, base_dir, part_rows), join_tasks(spark, base_dir))
     return joined.select("score_id", "customer_key", "run_id", "scored_at", "p", "label",
                          *subscriber_columns)
 

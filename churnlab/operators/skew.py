@@ -26,13 +26,17 @@ def heavy_keys(facts: DataFrame, key: str, part_rows: int = PART_ROWS) -> DataFr
     return counts.filter(F.col("n") > rows).select(key, F.ceil(F.col("n") / rows).alias("parts"))
 
 
-def spread(facts: DataFrame, key: str, heavy: DataFrame, row_id: Column) -> DataFrame:
+def spread(facts: DataFrame, key: str, heavy: DataFrame | None, row_id: Column) -> DataFrame:
     """``facts`` with ``part``, by ``row_id``; 0 for keys that aren't heavy. Rows of equal ``row_id`` share a part."""
+    if heavy is None:
+        return facts.withColumn("part", F.lit(0).cast("long"))
     return (facts.join(F.broadcast(heavy), key, "left")  # at most MOST_HEAVY rows
             .withColumn("part", F.coalesce(F.pmod(F.xxhash64(row_id), F.col("parts")), F.lit(0).cast("long"))).drop("parts"))
 
 
-def copy_to_parts(rows: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
+def copy_to_parts(rows: DataFrame, key: str, heavy: DataFrame | None) -> DataFrame:
     """``rows`` once for every ``part`` of their key."""
+    if heavy is None:
+        return rows.withColumn("part", F.lit(0).cast("long"))
     return (rows.join(F.broadcast(heavy), key, "left")
             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1).cast("long")) - 1))).drop("parts"))

@@ -60,3 +60,14 @@ def test_feature_profiles_equal_their_sql(spark, sf0001):
     profiles = segments.segment_feature_profiles(spark, sf0001)
     assert_matches(profiles, segments.SEGMENT_FEATURE_PROFILES_SQL, sf0001)
     assert_matches(segments.segment_profiles(spark, sf0001), segments.SEGMENT_PROFILES_SQL, sf0001)
+
+
+def test_scored_join_takes_more_tasks_for_a_larger_log(spark, sf0001, monkeypatch):
+    from churnlab.operators import scored
+    plan = lambda: scored.scored_rows(spark, sf0001).groupBy("run_id", "customer_key").count()._jdf.queryExecution().executedPlan().toString()
+    usual = plan()
+    monkeypatch.setattr(scored, "TASK_BYTES", scored.size(spark, f"{sf0001}/score_log.parquet") // 40)
+    assert scored.join_tasks(spark, sf0001) >= 40
+    assert f", {scored.join_tasks(spark, sf0001)})" in plan() and ", 40)" not in usual
+    # Grouping by customer needs no further shuffle of the scores.
+    assert "hashpartitioning(run_id" not in plan()
