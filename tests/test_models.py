@@ -339,3 +339,21 @@ def test_tree_attributions_are_worked_out_once_per_pattern(monkeypatch):
     output = np.where(x[:, 0] <= 0, 1.0, np.where(x[:, 1] <= 0, 2.0, 5.0))
     assert np.abs(phi.sum(axis=1) - (output - tree.expected())).max() < 1e-12
     assert max(sizes) <= 4
+
+
+def test_extracts_are_searched_once_for_the_model_data(spark, tmp_path):
+    rows = prepare.featured_current(spark, _small_extracts(spark, tmp_path), stored=str(tmp_path / "current"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and rows.count() == 30
+    assert {r.customer_key: r.tenure for r in rows.select("customer_key", "tenure").collect()} == {f"C{i}": i + 1 for i in range(30)}
+
+
+def _small_extracts(spark, folder):
+    """A folder with two extracts of 30 customers, made up for the test."""
+    from churnlab.sources.tables import SUBSCRIBER_SCHEMA
+    values = {"customerID": F.concat(F.lit("C"), F.col("i")), "tenure": (F.col("i") + F.col("later")), "MonthlyCharges": F.lit(20.0), "TotalCharges": F.lit("20"),
+              "Churn": F.lit("No"), "extracted_at": F.timestamp_seconds(F.col("later"))}
+    rows = spark.range(60).select((F.col("id") % 30).alias("i"), F.floor(F.col("id") / 30).alias("later"))
+    (rows.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SUBSCRIBER_SCHEMA.fields])
+     .write.parquet(str(folder / "subscribers.parquet")))
+    return str(folder)
