@@ -1,5 +1,6 @@
 """Model preparation, neighbour search, resampling, attributions and short model fits."""
 
+import glob
 import itertools
 import math
 
@@ -16,9 +17,11 @@ from churnlab.models.treeshap import FlatTree, tree_shap
 from churnlab.models.workspace import workspace
 from churnlab.operators import ranking
 from churnlab.operators import neighbors
+from churnlab.operators.leaf_neighbors import leaf_knn
 from churnlab.operators.neighbors import approx_knn, squared_distance
 from churnlab.operators.sampling import hash_rank
 from churnlab.plans import explain
+from churnlab.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +115,33 @@ def test_cutting_the_seed_search_loses_no_pair(spark):
     assert pairs[0] == pairs[1] == pairs[2] and len(pairs[0]) > 300 * 8
 
 
+def test_leaf_neighbours_match_brute_force(spark, ws):
+    pts = ws.split("train").filter("label = 1").select(
+        "customer_key", resample.filled(F.col("features")).alias("x"))
+    exact = exact_knn_small(pts, "customer_key", "x", 5)
+    fifth = exact.filter("nb_rank = 5").select("id", F.col("dist").alias("d5"))
+    found = leaf_knn(pts, "customer_key", "x", 5, leaf_rows=128)
+    both = found.join(fifth, "id").agg(F.count("*"), F.avg((F.col("dist") > F.col("d5") * 1.1 + 1e-9).cast("double"))).first()
+    assert both[0] == 5 * pts.count() and both[1] <= 0.05
+
+
+def test_leaf_neighbours_of_many_copies(spark):
+    # Made-up points: 3,000 copies of one and 500 others on a line.
+    pts = spark.range(3500).select(F.format_string("p%04d", "id").alias("k"), F.array(F.greatest(F.col("id") - 2999, F.lit(0)).cast("double"), F.lit(1.0)).alias("x"))
+    got = leaf_knn(pts, "k", "x", 1, leaf_rows=100)
+    assert {r.dist: r["count"] for r in got.groupBy("dist").count().collect()} == {0.0: 3000, 1.0: 500}
+
+
+def _stored(spark):
+    return set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/rdd-*", recursive=True))
+
+
+def test_smote_stores_no_candidates(spark, ws):
+    before = _stored(spark)
+    resample.smote(ws.split("train").select("customer_key", "label", "features")).count()
+    assert _stored(spark) == before
+
+
 def test_tomek_links_are_removed(spark):
     # Made-up points: a lone pair of opposite labels, a pair of equal ones, and a one-sided nearest neighbour.
     rows = [("a", 0.0, [0.0]), ("b", 1.0, [1.0]), ("c", 1.0, [50.0]), ("d", 1.0, [51.0]), ("e", 0.0, [53.0]), ("f", 0.0, [90.0]), ("g", 0.0, [92.0])]
