@@ -142,6 +142,12 @@ def test_smote_stores_no_candidates(spark, ws):
     assert _stored(spark) == before
 
 
+def test_tomek_search_stores_no_candidates(spark, ws):
+    before = _stored(spark)
+    resample.remove_tomek_links(ws.split("val").select(F.col("customer_key").alias("row_id"), "label", "features")).count()
+    assert _stored(spark) == before
+
+
 def test_tomek_links_are_removed(spark):
     # Made-up points: a lone pair of opposite labels, a pair of equal ones, and a one-sided nearest neighbour.
     rows = [("a", 0.0, [0.0]), ("b", 1.0, [1.0]), ("c", 1.0, [50.0]), ("d", 1.0, [51.0]), ("e", 0.0, [53.0]), ("f", 0.0, [90.0]), ("g", 0.0, [92.0])]
