@@ -45,6 +45,16 @@ def test_simple_metrics_aggregate_scored_rows_directly(spark, sf001):
         assert "score_log" in plan and "ExistingRDD" not in plan, job.__name__
 
 
+def test_large_score_tables_get_more_ranges(spark, monkeypatch):
+    from churnlab.operators import ranking
+    rows = spark.range(20_000).select(F.lit("r").alias("run_id"), (F.col("id") / 20_000).alias("p"),
+                                      (F.col("id") % 2).alias("pos"), ((F.col("id") + 1) % 2).alias("neg"))
+    auc = ranking.roc_auc(rows, ["run_id"]).first()["roc_auc"]
+    monkeypatch.setattr(ranking, "RANGE_ROWS", 500)
+    sizes = [r["count"] for r in ranking.score_ranges(rows, ["run_id"]).groupBy("_b").count().collect()]
+    assert max(sizes) < 1000 and ranking.roc_auc(rows, ["run_id"]).first()["roc_auc"] == auc
+
+
 def test_crowded_scores_fill_no_single_range(spark):
     from churnlab.operators import ranking
     rows = spark.range(20_000).select(F.lit("r").alias("run_id"), (F.lit(0.5) + F.col("id") * 5e-8).alias("p"),
