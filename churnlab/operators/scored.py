@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,8 @@ def heavy_customers(spark: SparkSession, base_dir: str, part_rows: int = PART_RO
     if tag not in _HEAVY:
         keyed = read_scores(spark, base_dir).select(customer_key("customer_id").alias("customer_key"))
         _HEAVY[tag] = [tuple(r) for r in heavy_keys(keyed, "customer_key", part_rows).collect()]
-    return spark.createDataFrame(_HEAVY[tag], "customer_key string, parts long") if _HEAVY[tag] else None
+    # From an Arrow table the rows become part of the plan, which needs no job to read them.
+    return spark.createDataFrame(pa.table(list(zip(*_HEAVY[tag])), ["customer_key", "parts"])) if _HEAVY[tag] else None
 
 
 def join_scores(scores: DataFrame, labelled: DataFrame, heavy: DataFrame | None, tasks: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from churnlab.operators.scored import heavy_customers
 from churnlab.plans import evaluation, segments, subscribers
 
 
@@ -45,6 +46,11 @@ def test_simple_metrics_aggregate_scored_rows_directly(spark, sf001):
         assert "score_log" in plan and "ExistingRDD" not in plan, job.__name__
 
 
+def test_heavy_customers_are_part_of_the_plan(spark, sf001):
+    heavy = heavy_customers(spark, sf001, part_rows=1000)
+    assert "ExistingRDD" not in _plan(heavy) and heavy.count() and heavy.columns == ["customer_key", "parts"]
+
+
 def test_large_score_tables_get_more_ranges(spark, monkeypatch):
     from churnlab.operators import ranking
     rows = spark.range(20_000).select(F.lit("r").alias("run_id"), (F.col("id") / 20_000).alias("p"),
