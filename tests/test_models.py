@@ -120,7 +120,7 @@ def test_leaf_neighbours_match_brute_force(spark, ws):
         "customer_key", resample.filled(F.col("features")).alias("x"))
     exact = exact_knn_small(pts, "customer_key", "x", 5)
     fifth = exact.filter("nb_rank = 5").select("id", F.col("dist").alias("d5"))
-    found = leaf_knn(pts, "customer_key", "x", 5, leaf_rows=128)
+    found = leaf_knn(pts, "customer_key", "x", 5, leaf_rows=64)
     both = found.join(fifth, "id").agg(F.count("*"), F.avg((F.col("dist") > F.col("d5") * 1.1 + 1e-9).cast("double"))).first()
     assert both[0] == 5 * pts.count() and both[1] <= 0.05
 
