@@ -51,8 +51,8 @@ def _subscriber_side(subscribers: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 _HEAVY: dict = {}
-# Bytes of the stored score log, about half a million events, that one task deduplicates and joins in memory.
-TASK_BYTES = 16 << 20
+# Bytes of the stored score log, some 200,000 events, that one task deduplicates and joins in memory.
+TASK_BYTES = 4 << 20
 
 
 def join_tasks(spark: SparkSession, base_dir: str) -> int | None:

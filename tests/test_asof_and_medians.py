@@ -71,3 +71,9 @@ def test_scored_join_takes_more_tasks_for_a_larger_log(spark, sf0001, monkeypatc
     assert f", {scored.join_tasks(spark, sf0001)})" in plan() and ", 40)" not in usual
     # Grouping by customer needs no further shuffle of the scores.
     assert "hashpartitioning(run_id" not in plan()
+
+
+def test_tasks_of_the_scored_join_stay_small_as_the_log_grows(spark, sf0001, monkeypatch):
+    from churnlab.operators import scored
+    monkeypatch.setattr(scored, "size", lambda *_: 1 << 30)
+    assert scored.join_tasks(spark, sf0001) >= 256
