@@ -19,7 +19,7 @@ from churnlab.operators import ranking
 from churnlab.operators import neighbors
 from churnlab.operators.leaf_neighbors import leaf_knn
 from churnlab.operators.neighbors import approx_knn, squared_distance
-from churnlab.operators.sampling import hash_rank
+from churnlab.operators.sampling import hash_cut, hash_rank
 from churnlab.plans import explain
 from churnlab.session import checkpoint_root
 
@@ -48,6 +48,17 @@ def test_hash_rank_does_not_depend_on_partitioning(spark):
     assert sorted(v for k, v in a.items() if int(k) % 2 == 0) == list(range(1, 251))
 
 
+def test_cuts_agree_with_ranks(spark):
+    # Made-up keys, each four times in its group.
+    df = spark.range(4000).select("id", (F.col("id") % 1000).cast("string").alias("k"), (F.col("id") % 2).cast("int").alias("g"))
+    cuts = {0: (1300, 1700), 1: (0, 2000)}
+    got = hash_cut(df, "g", "k", cuts, 7, bits=6)
+    assert {(r.g, r.part): r["count"] for r in got.groupBy("g", "part").count().collect()} == {(0, 0): 1300, (0, 1): 400, (0, 2): 300, (1, 1): 2000}
+    ranked = hash_rank(df, ["g"], "k", 7)
+    low = {r.k for r in ranked.filter("g = 0 and rank <= 1300").collect()}
+    assert {r.k for r in got.filter("g = 0 and part = 0").collect()} == low
+
+
 def test_codes_follow_code_point_order(ws):
     rows = prepare.category_table(ws.featured).collect()
     by_col = {}
