@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from churnlab.models import explain as X
@@ -59,6 +59,24 @@ def test_cuts_agree_with_ranks(spark):
     assert {r.k for r in got.filter("g = 0 and part = 0").collect()} == low
 
 
+def test_permutation_scores_changed_rows_only(spark):
+    class Positive:  # predicts churn where the first feature is positive
+        seen = []
+
+        def transform(self, rows):
+            self.seen.append(rows)
+            p = (vector_to_array("vec")[0] > 0).cast("double")
+            return rows.withColumn("probability", array_to_vector(F.array(1 - p, p)))
+
+    rows = spark.range(40).select(F.col("id").cast("string").alias("customer_key"), (F.col("id") % 2).cast("double").alias("label"),
+                                  array_to_vector(F.array((F.col("id") % 2).cast("double"), F.lit(3.0))).alias("vec"))
+    got = {r.feature: r for r in X.permutation_importance(Positive(), rows, ["parity", "constant"], repeats=4).collect()}
+    assert (got["constant"].importance_mean, got["constant"].importance_std) == (0, 0)
+    changed = Positive.seen[-1]
+    assert {r.j for r in changed.select("j").distinct().collect()} == {0}
+    assert got["parity"].importance_mean == pytest.approx(changed.count() / 160) and 0.2 < got["parity"].importance_mean < 0.8
+
+
 def test_codes_follow_code_point_order(ws):
     rows = prepare.category_table(ws.featured).collect()
     by_col = {}
