@@ -379,6 +379,14 @@ def test_fits_run_side_by_side():
     assert T.side_by_side(lambda i: (together.wait(), i)[1], range(4)) == [0, 1, 2, 3]
 
 
+def test_forests_keep_the_places_of_rows_between_levels(ws):
+    forest = T.estimator("random_forest", 1, numTrees=5)
+    assert forest.getCacheNodeIds() and forest.getCheckpointInterval() == -1
+    rows = T.weight_column(ws.split("val").select("vec", "label"), "balanced").persist()
+    kept, searched = [[tree.toDebugString.split("\n", 1)[1] for tree in f.fit(rows).trees] for f in (forest, forest.copy({forest.cacheNodeIds: False}))]
+    assert kept == searched
+
+
 def test_boosting_of_few_rows_takes_one_task_a_step(spark, monkeypatch):
     seen = []
 
